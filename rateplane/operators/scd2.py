@@ -207,7 +207,7 @@ def dimension_replay_per_run(runs: DataFrame, staging: DataFrame) -> DataFrame:
 
 
 def _versions_from_events(events: DataFrame, order: list) -> DataFrame:
-    kept = events.where(_differs_from_previous(order))
+    kept = events.withColumn("_kept", _differs_from_previous(order)).where(F.col("_kept"))
     timeline = kept.withColumn("_next", _next_start(order))
     versions = timeline.select(*CURRENCY_KEY, *TRACKED, "data_inicio",
                                F.date_sub("_next", 1).alias("data_fim"),
