@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 # Time zone of the publishers' and the loader's wall clock.
 LOADER_ZONE = "America/Sao_Paulo"
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c) -> Column:
@@ -21,13 +22,13 @@ def _col(c) -> Column:
 
 def utc_wall_clock(instant) -> Column:
     """An instant as its UTC wall-clock time, zoneless, to the microsecond."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), _epoch())
 
 
 def local_wall_clock(instant, zone: str = LOADER_ZONE) -> Column:
     """An instant as wall-clock time in ``zone``, truncated to whole seconds."""
     seconds = F.floor(F.unix_micros(_col(instant)) / F.lit(1_000_000))
-    utc_seconds = F.timestamp_add("SECOND", seconds, _EPOCH_NTZ)
+    utc_seconds = F.timestamp_add("SECOND", seconds, _epoch())
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_seconds)
 
 
@@ -38,9 +39,9 @@ def date_epoch_millis(d) -> Column:
 
 def wall_clock_epoch_millis(ts) -> Column:
     """Epoch milliseconds of a zoneless wall-clock timestamp, read as UTC."""
-    return F.floor(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, _col(ts)) / F.lit(1000)).cast("bigint")
+    return F.floor(F.timestamp_diff("MICROSECOND", _epoch(), _col(ts)) / F.lit(1000)).cast("bigint")
 
 
 def millis_to_wall_clock(ms) -> Column:
     """Epoch milliseconds to a zoneless UTC wall-clock timestamp."""
-    return F.timestamp_add("MILLISECOND", _col(ms), _EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", _col(ms), _epoch())

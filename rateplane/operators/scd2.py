@@ -218,7 +218,8 @@ def _versions_from_events(events: DataFrame, order: list) -> DataFrame:
 
 # Texts that a null attribute turns into when it goes through text conversion.
 NULL_TEXTS = ["None", "nan"]
-_FOREVER = F.lit("9999-12-31").cast("date")
+def _forever() -> Column:
+    return F.lit("9999-12-31").cast("date")
 
 
 def scd2_integrity(dim: DataFrame) -> DataFrame:
@@ -242,7 +243,7 @@ def scd2_integrity(dim: DataFrame) -> DataFrame:
                    F.lit("null_text")),
         )).alias("rules"))
     simple_rows = simple.select(F.explode("rules").alias("rule"), "moeda_id")
-    end = F.coalesce(F.col("data_fim"), _FOREVER)
+    end = F.coalesce(F.col("data_fim"), _forever())
     spans = dim.where(F.col("data_fim").isNull() | (F.col("data_fim") >= F.col("data_inicio")))
     order_w = Window.partitionBy(*CURRENCY_KEY).orderBy("data_inicio", "moeda_id")
     swept = spans.select(

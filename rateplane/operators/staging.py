@@ -14,7 +14,9 @@ from rateplane.functions.numbering import number_in_order
 from rateplane.sources.feed_files import filter_business_date, parsed_lines, stamp_lines
 from rateplane.schemas import STAGING_COLUMNS
 
-_ORDER = F.struct("fetched_at", "file_id")
+def _order() -> Column:
+    """Fetch order of a file: (fetched_at, file_id)."""
+    return F.struct("fetched_at", "file_id")
 
 
 def max_seq(staging: DataFrame) -> Column:
@@ -56,11 +58,11 @@ class StagingLoad:
         start = max_seq(staging) if start_seq is None else start_seq
         new = new_staging_rows(accepted, start)
         replaced = (accepted.groupBy("feed", F.col("ds").alias("data_fechamento"))
-                            .agg(F.max(_ORDER).alias("_last")))
+                            .agg(F.max(_order()).alias("_last")))
         old_kept = staging.join(replaced.select("feed", "data_fechamento"),
                                 ["feed", "data_fechamento"], "left_anti")
         new_kept = (new.join(replaced, ["feed", "data_fechamento"], "left")
-                       .where(F.col("_last").isNull() | (_ORDER >= F.col("_last"))))
+                       .where(F.col("_last").isNull() | (_order() >= F.col("_last"))))
         self.new_rows = _as_staging(new_kept)
         self.result = _as_staging(old_kept).unionByName(self.new_rows)
         self.touched_dates = (replaced.select("data_fechamento")
@@ -82,7 +84,7 @@ class ReplaceDay:
 
     def __init__(self, staging: DataFrame, annotated: DataFrame):
         accepted = annotated.where(F.col("accepted"))
-        latest = (accepted.groupBy("feed", "ds").agg(F.max(_ORDER).alias("_pick"))
+        latest = (accepted.groupBy("feed", "ds").agg(F.max(_order()).alias("_pick"))
                           .select(F.col("_pick.file_id").alias("file_id")))
         chosen = accepted.join(latest, "file_id", "left_semi")
         rows = new_staging_rows(chosen, max_seq(staging))
