@@ -44,9 +44,9 @@ def null_zero_profile(fact: DataFrame) -> DataFrame:
         aggs.append(zero.alias(f"{c}__zero"))
     wide = fact.groupBy("feed").agg(*aggs)
     stacked = ", ".join(f"'{c}', `{c}__null`, `{c}__zero`" for c in _PROFILED)
-    return wide.selectExpr(
-        "feed", "n_rows",
-        f"stack({len(_PROFILED)}, {stacked}) as (column_name, n_null, n_zero)")
+    long = wide.selectExpr(
+        "feed", "n_rows", f"stack({len(_PROFILED)}, {stacked}) as (column_name, n_null, n_zero)")
+    return long.select("feed", "column_name", "n_rows", "n_null", "n_zero")
 
 
 def load_validation_report(dim: DataFrame, fact: DataFrame) -> DataFrame:
