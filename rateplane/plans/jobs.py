@@ -19,8 +19,8 @@ from rateplane.operators import scd2
 from rateplane.operators import staging as staging_ops
 from rateplane.operators import transforms
 from rateplane.plans import loads
-from rateplane.plans.warehouse import Warehouse
-from rateplane.schemas import DIM_SCHEMA, FACT_COLUMNS, STAGING_SCHEMA
+from rateplane.plans.warehouse import Warehouse, materialize
+from rateplane.schemas import FACT_COLUMNS
 from rateplane.sources import feed_files as ff
 from rateplane.sources.fetch import fetch_files
 from rateplane.sources.json_records import fact_records_to_json
@@ -28,10 +28,10 @@ from rateplane.streaming import incremental as inc
 
 
 def _warehouse(spark: SparkSession, tables_dir: str, name: str) -> Warehouse:
-    """A new warehouse holding the given staging, fact and dimension tables."""
+    """A new warehouse that starts from the given staging, fact and dimension tables."""
     wh = Warehouse.fresh(spark, name)
-    return wh.import_tables(t.read_staging(spark, tables_dir), t.read_fact(spark, tables_dir),
-                            t.read_dimension(spark, tables_dir))
+    return wh.adopt(t.read_staging(spark, tables_dir), t.read_fact(spark, tables_dir),
+                    t.read_dimension(spark, tables_dir))
 
 
 # -- landed files -------------------------------------------------------------
@@ -213,7 +213,7 @@ def assign_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def currency_key_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     staging = t.read_staging(spark, tables_dir)
-    merged = scd2.scd2_merge(t.read_dimension(spark, tables_dir), staging).checkpoint(eager=True)
+    merged = materialize(scd2.scd2_merge(t.read_dimension(spark, tables_dir), staging))
     return scd2.currency_key_map(merged, staging)
 
 
@@ -366,9 +366,7 @@ def streaming_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_fact_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams staging rows into a fact started from the given fact table."""
-    wh = Warehouse.fresh(spark, "streaming_fact_upsert").import_tables(
-        spark.createDataFrame([], STAGING_SCHEMA), t.read_fact(spark, tables_dir),
-        spark.createDataFrame([], DIM_SCHEMA))
+    wh = Warehouse.fresh(spark, "streaming_fact_upsert").adopt(fact=t.read_fact(spark, tables_dir))
     return inc.streaming_fact_upsert(spark, tables_dir, wh, checkpoint=wh.path("_stream_checkpoint"),
                                      file_glob="quotes_staged.parquet").select(*FACT_COLUMNS)
 

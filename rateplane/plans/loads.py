@@ -16,7 +16,7 @@ from rateplane.operators.fact import fact_upsert, latest_per_key
 from rateplane.operators.scd2 import MergePlan, dimension_batch
 from rateplane.operators.staging import StagingLoad
 from rateplane.operators.transforms import drop_invalid_keys
-from rateplane.plans.warehouse import Warehouse
+from rateplane.plans.warehouse import Warehouse, materialize
 from rateplane.schemas import FACT_KEY
 from rateplane.sources.feed_files import annotate_files, rejected_files
 
@@ -50,7 +50,7 @@ def load_files_into_staging(wh: Warehouse, files: DataFrame, start_seq=None) ->
     try:
         wh.append(rejected_files(annotated, keep_body=True), "rejected_files", key="file_id")
         load = StagingLoad(wh.staging(), annotated, start_seq=start_seq)
-        touched_days = load.touched_days.checkpoint(eager=True)
+        touched_days = materialize(load.touched_days)
         touched_dates = touched_days.select(_DATE).distinct()
         new_content = load.result.join(touched_dates, _DATE, "left_semi")
         wh.overwrite_dates(new_content, "staging")
@@ -69,7 +69,7 @@ def load_staging_into_warehouse(wh: Warehouse, rows: DataFrame, effective_date:
     recomputed as ``fact_base`` overlaid with the latest staging row per key,
     which makes a chain of loads equal one load of all their files.
     """
-    batch_rows = drop_invalid_keys(rows).checkpoint(eager=True)
+    batch_rows = materialize(drop_invalid_keys(rows))
 
     dim_batch = dimension_batch(batch_rows)
     if effective_date is not None:
@@ -79,7 +79,7 @@ def load_staging_into_warehouse(wh: Warehouse, rows: DataFrame, effective_date:
                               .withColumn(_DATE, F.lit(effective_date).cast("date")))
     plan = MergePlan(wh.dimension(), dim_batch)
     wh.append(plan.skipped.withColumn("reported_at", F.current_timestamp()), "skipped_dimension_rows")
-    wh.write_dimension(plan.merged().checkpoint(eager=True))
+    wh.write_dimension(plan.merged())
 
     latest_dates = latest_per_key(batch_rows).select(_DATE).distinct()
     current = wh.fact().join(latest_dates, _DATE, "left_semi")
@@ -90,9 +90,7 @@ def load_staging_into_warehouse(wh: Warehouse, rows: DataFrame, effective_date:
         others = current.join(days, ["feed", _DATE], "left_anti")
         base_days = fact_base.join(days, ["feed", _DATE], "left_semi")
         new_content = others.unionByName(fact_upsert(base_days, batch_rows))
-    stable = new_content.checkpoint(eager=True)
-    check_fact_keys(stable)
-    wh.overwrite_dates(stable, "fact")
+    wh.overwrite_dates(new_content, "fact", check=check_fact_keys)
 
 
 def staging_days(wh: Warehouse, days: DataFrame) -> DataFrame:

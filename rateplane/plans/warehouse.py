@@ -47,6 +47,19 @@ def shared_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once into Parquet under the shared checkpoint folder.
+
+    Returns a DataFrame that reads those files: its lineage is cut, it
+    survives the loss of executors, and later actions do not recompute the
+    plan.  (``DataFrame.checkpoint`` would compute an uncached plan twice.)
+    """
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/materialized/{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _jpath(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -71,6 +84,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._adopted: dict[str, DataFrame] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str) -> "Warehouse":
@@ -84,14 +98,38 @@ class Warehouse:
     def create_tables(self) -> "Warehouse":
         """Creates the staging, fact and dimension tables if they are absent."""
         empty = self.spark.createDataFrame
-        if not path_exists(self.spark, self.path("staging")):
+        if self._current("staging") is None and not path_exists(self.spark, self.path("staging")):
             self._write_partitioned(empty([], STAGING_SCHEMA), "staging", mode="overwrite")
-        if not path_exists(self.spark, self.path("fact")):
+        if self._current("fact") is None and not path_exists(self.spark, self.path("fact")):
             self._write_partitioned(empty([], FACT_SCHEMA), "fact", mode="overwrite")
-        if self.dimension_version() is None:
+        if self._current("dimension") is None and self.dimension_version() is None:
             self.write_dimension(empty([], DIM_SCHEMA))
         return self
 
+    def adopt(self, staging: DataFrame | None = None, fact: DataFrame | None = None,
+              dim: DataFrame | None = None) -> "Warehouse":
+        """Starts from existing tables without copying them.
+
+        An adopted table is read where it is until this warehouse first writes
+        it; that write stores the adopted rows of the dates it does not touch
+        together with its new dates, so no separate copy is ever made.
+        """
+        for name, df in (("staging", staging), ("fact", fact), ("dimension", dim)):
+            if df is not None:
+                self._adopted[name] = df
+        return self
+
+    def _current(self, table: str) -> DataFrame | None:
+        df = self._adopted.get(table)
+        if df is None:
+            return None
+        written = (self.dimension_version() is not None if table == "dimension"
+                   else path_exists(self.spark, self.path(table)))
+        if written:
+            del self._adopted[table]
+            return None
+        return df
+
     def import_tables(self, staging: DataFrame, fact: DataFrame, dim: DataFrame) -> "Warehouse":
         """Loads existing tables into an empty warehouse (a one-time migration)."""
         self._write_partitioned(staging.select(*STAGING_COLUMNS), "staging", mode="overwrite")
@@ -101,9 +139,15 @@ class Warehouse:
 
     # -- reading --------------------------------------------------------
     def staging(self) -> DataFrame:
+        adopted = self._current("staging")
+        if adopted is not None:
+            return adopted.select(*STAGING_COLUMNS)
         return self.spark.read.schema(STAGING_SCHEMA).parquet(self.path("staging")).select(*STAGING_COLUMNS)
 
     def fact(self) -> DataFrame:
+        adopted = self._current("fact")
+        if adopted is not None:
+            return adopted.select(*FACT_COLUMNS)
         return self.spark.read.schema(FACT_SCHEMA).parquet(self.path("fact")).select(*FACT_COLUMNS)
 
     def dimension_version(self) -> int | None:
@@ -113,6 +157,9 @@ class Warehouse:
         return max(done) if done else None
 
     def dimension(self) -> DataFrame:
+        adopted = self._current("dimension")
+        if adopted is not None:
+            return adopted.select(*DIM_COLUMNS)
         version = self.dimension_version()
         if version is None:
             return self.spark.createDataFrame([], DIM_SCHEMA)
@@ -135,13 +182,24 @@ class Warehouse:
            .partitionBy(_PARTITION)
            .parquet(self.path(table)))
 
-    def overwrite_dates(self, df: DataFrame, table: str) -> None:
+    def overwrite_dates(self, df: DataFrame, table: str, check=None) -> None:
         """Replaces the date partitions present in ``df``; other dates stay.
 
         ``df`` must hold the complete new content of each of its dates.  It is
-        checkpointed first, so the write never reads the partitions it replaces.
+        materialised first, so the write never reads the partitions it
+        replaces; ``check(rows)`` may reject the rows before anything changes.
         """
-        stable = df.checkpoint(eager=True)
+        stable = materialize(df)
+        if check is not None:
+            check(stable)
+        adopted = self._current(table)
+        if adopted is not None:
+            # First write of an adopted table: untouched dates come along.
+            dates = stable.select(_PARTITION).distinct()
+            kept = adopted.select(*stable.columns).join(dates, _PARTITION, "left_anti")
+            self._write_partitioned(kept.unionByName(stable), table, mode="overwrite")
+            del self._adopted[table]
+            return
         self._write_partitioned(stable, table, mode="overwrite")
 
     def write_dimension(self, dim: DataFrame) -> int:

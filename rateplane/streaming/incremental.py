@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from rateplane.operators.fact import latest_per_key
 from rateplane.plans.loads import load_files_into_staging, load_staging_into_warehouse, staging_days
-from rateplane.plans.warehouse import Warehouse, path_exists
+from rateplane.plans.warehouse import Warehouse, materialize, path_exists
 from rateplane.schemas import FACT_COLUMNS, FACT_KEY, FEED_FILES_SCHEMA, STAGING_SCHEMA
 from rateplane.sources.feed_files import annotate_files, parsed_lines
 
@@ -215,7 +215,7 @@ def streaming_fact_upsert(spark: SparkSession, source: str, wh: Warehouse, check
             content = current.join(new_rows.select(*FACT_KEY), FACT_KEY, "left_anti").unionByName(new_rows)
             new_seqs = known.join(wins.select(*FACT_KEY), FACT_KEY, "left_anti").unionByName(
                 wins.select(*FACT_KEY, "seq"))
-            stable_seqs = new_seqs.checkpoint(eager=True)
+            stable_seqs = materialize(new_seqs)
             wh.overwrite_dates(content, "fact")
             (stable_seqs.repartition("data_fechamento").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("data_fechamento").parquet(seqs_path))
