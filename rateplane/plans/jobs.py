@@ -8,6 +8,9 @@ wrote, read back from storage.
 """
 
 import datetime as dt
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +30,16 @@ from rateplane.sources.json_records import fact_records_to_json
 from rateplane.streaming import incremental as inc
 
 
+@contextmanager
+def cached(df: DataFrame):
+    """Keeps ``df`` cached (memory, spilling to disk) while a job uses it several times."""
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def _warehouse(spark: SparkSession, tables_dir: str, name: str) -> Warehouse:
     """A new warehouse that starts from the given staging, fact and dimension tables."""
     wh = Warehouse.fresh(spark, name)
@@ -140,17 +153,18 @@ def staging_day_scan(spark: SparkSession, tables_dir: str, ds: dt.date | None =
 def replace_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest accepted file per feed day replaces that day; written to a new warehouse."""
     wh = _warehouse(spark, tables_dir, "replace_day")
-    annotated = ff.annotate_files(t.read_feed_files(spark, tables_dir))
-    plan = staging_ops.ReplaceDay(wh.staging(), annotated)
-    wh.append(plan.left_out, "off_date_lines")
-    new_content = plan.result.join(plan.touched_dates, "data_fechamento", "left_semi")
-    wh.overwrite_dates(new_content, "staging")
+    with cached(ff.annotate_files(t.read_feed_files(spark, tables_dir))) as annotated:
+        plan = staging_ops.ReplaceDay(wh.staging(), annotated)
+        wh.append(plan.left_out, "off_date_lines")
+        new_content = plan.result.join(plan.touched_dates, "data_fechamento", "left_semi")
+        wh.overwrite_dates(new_content, "staging")
     return wh.staging()
 
 
 def bulk_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    annotated = ff.annotate_files(t.read_feed_files(spark, tables_dir))
-    return staging_ops.bulk_append(t.read_staging(spark, tables_dir), annotated)
+    """Appends every parsed line; the result is materialised so files are parsed once."""
+    with cached(ff.annotate_files(t.read_feed_files(spark, tables_dir))) as annotated:
+        return materialize(staging_ops.bulk_append(t.read_staging(spark, tables_dir), annotated))
 
 
 # -- fact ---------------------------------------------------------------------

@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateplane.operators.fact import fact_upsert, latest_per_key
+from rateplane.operators.fact import fact_upsert
 from rateplane.operators.scd2 import MergePlan, dimension_batch
 from rateplane.operators.staging import StagingLoad
 from rateplane.operators.transforms import drop_invalid_keys
@@ -69,8 +69,15 @@ def load_staging_into_warehouse(wh: Warehouse, rows: DataFrame, effective_date:
     recomputed as ``fact_base`` overlaid with the latest staging row per key,
     which makes a chain of loads equal one load of all their files.
     """
-    batch_rows = materialize(drop_invalid_keys(rows))
+    batch_rows = drop_invalid_keys(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _apply_rows(wh, batch_rows, effective_date, fact_base)
+    finally:
+        batch_rows.unpersist()
+
 
+def _apply_rows(wh: Warehouse, batch_rows: DataFrame, effective_date, fact_base) -> None:
+    """Both branches read the same cached staging rows."""
     dim_batch = dimension_batch(batch_rows)
     if effective_date is not None:
         last = F.max_by(F.struct(*[c for c in dim_batch.columns if c not in ("feed", "moeda_codigo")]), "seq")
@@ -81,8 +88,10 @@ def load_staging_into_warehouse(wh: Warehouse, rows: DataFrame, effective_date:
     wh.append(plan.skipped.withColumn("reported_at", F.current_timestamp()), "skipped_dimension_rows")
     wh.write_dimension(plan.merged())
 
-    latest_dates = latest_per_key(batch_rows).select(_DATE).distinct()
-    current = wh.fact().join(latest_dates, _DATE, "left_semi")
+    # Only the dates the batch touches are read and rewritten; on a
+    # date-partitioned fact the semi join prunes the other partitions.
+    touched = batch_rows.select(_DATE).distinct()
+    current = wh.fact().join(touched, _DATE, "left_semi")
     if fact_base is None:
         new_content = fact_upsert(current, batch_rows)
     else:

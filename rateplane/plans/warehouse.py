@@ -176,7 +176,9 @@ class Warehouse:
 
     # -- writing --------------------------------------------------------
     def _write_partitioned(self, df: DataFrame, table: str, mode: str) -> None:
-        (df.repartition(_PARTITION)
+        # Rebalance by date: rows of a date go to the same writer where they fit,
+        # and adaptive execution splits a date that holds too much for one task.
+        (df.hint("rebalance", _PARTITION)
            .write.mode(mode)
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(_PARTITION)
