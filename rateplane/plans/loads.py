@@ -21,6 +21,8 @@ from rateplane.schemas import FACT_KEY
 from rateplane.sources.feed_files import annotate_files, rejected_files
 
 _DATE = "data_fechamento"
+# Side table of the loadable fetches a warehouse has already processed.
+LOADED_FILES = "loaded_files"
 
 
 class ConstraintError(ValueError):
@@ -39,13 +41,20 @@ def check_fact_keys(fact: DataFrame) -> None:
         raise ConstraintError(f"{stats['n'] - stats['keys']} fact rows repeat a key")
 
 
-def load_files_into_staging(wh: Warehouse, files: DataFrame, start_seq=None) -> DataFrame:
+def load_files_into_staging(wh: Warehouse, files: DataFrame, start_seq=None,
+                            skip_loaded: bool = True) -> DataFrame:
     """Applies every loadable fetch in ``files`` to staging, in fetch order.
 
     Rejected files are quarantined with their raw bytes and the reason.
-    Returns the (feed, data_fechamento) days whose staging rows changed,
-    already materialised, for the warehouse step.
+    Fetches already loaded into this warehouse are skipped (``skip_loaded``),
+    so loading the same files again changes nothing.  Returns the
+    (feed, data_fechamento) days whose staging rows changed, already
+    materialised, for the warehouse step.
     """
+    if skip_loaded:
+        loaded = wh.side_table(LOADED_FILES)
+        if loaded is not None:
+            files = files.join(loaded.select("file_id"), "file_id", "left_anti")
     annotated = annotate_files(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         wh.append(rejected_files(annotated, keep_body=True), "rejected_files", key="file_id")
@@ -54,6 +63,10 @@ def load_files_into_staging(wh: Warehouse, files: DataFrame, start_seq=None) ->
         touched_dates = touched_days.select(_DATE).distinct()
         new_content = load.result.join(touched_dates, _DATE, "left_semi")
         wh.overwrite_dates(new_content, "staging")
+        # Recorded only once staging is written: a failure before this point
+        # leaves the fetches to be loaded again.
+        wh.append(annotated.select("file_id", "feed", "ds", "fetched_at", "accepted"), LOADED_FILES,
+                  key="file_id")
         return touched_days
     finally:
         annotated.unpersist()

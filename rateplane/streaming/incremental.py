@@ -91,7 +91,8 @@ class FeedFileBatches:
                 rows = fresh.select("file_id", F.lit(epoch_id).cast("bigint").alias("epoch_id"),
                                     F.lit(start_seq).cast("bigint").alias("start_seq"))
                 rows.write.mode("append").parquet(wh.path(_LEDGER))
-            days = load_files_into_staging(wh, fresh, start_seq=F.lit(start_seq).cast("bigint"))
+            days = load_files_into_staging(wh, fresh, start_seq=F.lit(start_seq).cast("bigint"),
+                                           skip_loaded=False)
             load_staging_into_warehouse(wh, staging_days(wh, days), fact_base=self.fact_base)
         finally:
             fresh.unpersist()
