@@ -8,6 +8,8 @@ from rateplane.functions.clock import (
     date_epoch_millis,
     local_wall_clock,
     millis_to_wall_clock,
+    previous_day,
+    truncate_to_day,
     utc_wall_clock,
     wall_clock_epoch_millis,
 )
@@ -32,6 +34,7 @@ __all__ = [
     "body_has_payload", "body_is_utf8", "body_lines", "body_text", "coerce_int",
     "date_epoch_millis", "line_fields", "line_is_blank", "line_is_good",
     "local_wall_clock", "millis_to_wall_clock", "number_in_order", "parse_code",
-    "parse_dayfirst_date", "parse_locale_number", "text_or_null", "unicode_trim",
+    "parse_dayfirst_date", "parse_locale_number", "previous_day", "text_or_null",
+    "truncate_to_day", "unicode_trim",
     "utc_wall_clock", "wall_clock_epoch_millis",
 ]

@@ -45,3 +45,13 @@ def wall_clock_epoch_millis(ts) -> Column:
 def millis_to_wall_clock(ms) -> Column:
     """Epoch milliseconds to a zoneless UTC wall-clock timestamp."""
     return F.timestamp_add("MILLISECOND", _col(ms), _epoch())
+
+
+def truncate_to_day(ts) -> Column:
+    """Drops the time of day: the business date of a timestamp."""
+    return _col(ts).cast("date")
+
+
+def previous_day(d) -> Column:
+    """The day before: where a closed SCD2 version ends (``data_fim`` is inclusive)."""
+    return F.date_sub(_col(d), 1)

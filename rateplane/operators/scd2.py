@@ -14,7 +14,7 @@ many times a day (intraday bulletins) does not make a hot partition.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rateplane.functions.clock import local_wall_clock
+from rateplane.functions.clock import local_wall_clock, previous_day, truncate_to_day
 from rateplane.functions.numbering import number_in_order
 from rateplane.operators.transforms import drop_invalid_keys, trimmed_attributes
 from rateplane.schemas import CURRENCY_KEY, DIM_COLUMNS, DIM_SCHEMA, TRACKED
@@ -85,7 +85,7 @@ class MergePlan:
         walked = current.unionByName(applied).withColumn("_kept", _differs_from_previous(order))
         kept = walked.where((F.col("_ord") == 0) | F.col("_kept"))
         timeline = kept.withColumn("_next", _next_start(order))
-        closes = F.date_sub(F.col("_next"), 1)
+        closes = previous_day("_next")
         self.expired = (timeline.where((F.col("_ord") == 0) & F.col("_next").isNotNull())
                                 .select("moeda_id", F.col("_next").alias("_next")))
         self.opened = timeline.where(F.col("_ord") == 1).select(
@@ -95,7 +95,7 @@ class MergePlan:
     def expired_rows(self) -> DataFrame:
         """Closed versions: every column as before except the end date and flag."""
         j = self.dim.join(self.expired, "moeda_id")
-        return j.select(*[F.date_sub("_next", 1).alias("data_fim") if c == "data_fim"
+        return j.select(*[previous_day("_next").alias("data_fim") if c == "data_fim"
                           else F.lit(False).alias("registro_ativo") if c == "registro_ativo"
                           else F.col(c) for c in DIM_COLUMNS])
 
@@ -196,7 +196,7 @@ def dimension_replay_per_run(runs: DataFrame, staging: DataFrame) -> DataFrame:
     """
     distinct_runs = runs.dropDuplicates(["run_id"]).select(
         "run_id", "feed", "ds", "run_at",
-        local_wall_clock("run_at").cast("date").alias("data_inicio"))
+        truncate_to_day(local_wall_clock("run_at")).alias("data_inicio"))
     rows = trimmed_attributes(drop_invalid_keys(staging))
     sets = (rows.groupBy("feed", "data_fechamento", "moeda_codigo", *TRACKED)
                 .agg(F.min("seq").alias("opening_seq")))
@@ -210,7 +210,7 @@ def _versions_from_events(events: DataFrame, order: list) -> DataFrame:
     kept = events.withColumn("_kept", _differs_from_previous(order)).where(F.col("_kept"))
     timeline = kept.withColumn("_next", _next_start(order))
     versions = timeline.select(*CURRENCY_KEY, *TRACKED, "data_inicio",
-                               F.date_sub("_next", 1).alias("data_fim"),
+                               previous_day("_next").alias("data_fim"),
                                F.col("_next").isNull().alias("registro_ativo"), *order)
     numbered = number_in_order(versions, [*order, *CURRENCY_KEY], "moeda_id")
     return numbered.select(*DIM_COLUMNS)

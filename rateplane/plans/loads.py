@@ -7,9 +7,10 @@ same staging days again changes nothing.
 """
 
 import datetime as dt
+import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rateplane.operators.fact import fact_upsert
@@ -21,6 +22,7 @@ from rateplane.schemas import FACT_KEY
 from rateplane.sources.feed_files import annotate_files, rejected_files
 
 _DATE = "data_fechamento"
+log = logging.getLogger("rateplane")
 # Side table of the loadable fetches a warehouse has already processed.
 LOADED_FILES = "loaded_files"
 
@@ -55,9 +57,15 @@ def load_files_into_staging(wh: Warehouse, files: DataFrame, start_seq=None,
         loaded = wh.side_table(LOADED_FILES)
         if loaded is not None:
             files = files.join(loaded.select("file_id"), "file_id", "left_anti")
-    annotated = annotate_files(files).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = annotate_files(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Row counts of the load stages, gathered while the rejects are written.
+        stages = Observation("landed_files")
+        annotated = parsed.observe(
+            stages, F.count(F.lit(1)).alias("loadable"), F.count_if(~F.col("accepted")).alias("rejected"),
+            F.coalesce(F.sum(F.when(F.col("accepted"), F.size("lines"))), F.lit(0)).alias("accepted_lines"))
         wh.append(rejected_files(annotated, keep_body=True), "rejected_files", key="file_id")
+        log.info("landed files: %s", stages.get)
         load = StagingLoad(wh.staging(), annotated, start_seq=start_seq)
         touched_days = materialize(load.touched_days)
         touched_dates = touched_days.select(_DATE).distinct()
@@ -69,7 +77,7 @@ def load_files_into_staging(wh: Warehouse, files: DataFrame, start_seq=None,
                   key="file_id")
         return touched_days
     finally:
-        annotated.unpersist()
+        parsed.unpersist()
 
 
 def load_staging_into_warehouse(wh: Warehouse, rows: DataFrame, effective_date: dt.date | None = None,

@@ -14,9 +14,10 @@ Paths go through Hadoop's FileSystem API, so the root may be any cluster
 file system (HDFS, object stores) as well as a local folder.
 """
 
+import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rateplane.schemas import (
@@ -24,6 +25,7 @@ from rateplane.schemas import (
 )
 
 _PARTITION = "data_fechamento"
+log = logging.getLogger("rateplane")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -95,15 +97,26 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     # -- creation -------------------------------------------------------
-    def create_tables(self) -> "Warehouse":
-        """Creates the staging, fact and dimension tables if they are absent."""
-        empty = self.spark.createDataFrame
+    def create_staging_table(self) -> None:
+        """Creates the empty date-partitioned staging table if it is absent."""
         if self._current("staging") is None and not path_exists(self.spark, self.path("staging")):
-            self._write_partitioned(empty([], STAGING_SCHEMA), "staging", mode="overwrite")
+            self._write_partitioned(self.spark.createDataFrame([], STAGING_SCHEMA), "staging", mode="overwrite")
+
+    def create_fact_table(self) -> None:
+        """Creates the empty date-partitioned fact table if it is absent."""
         if self._current("fact") is None and not path_exists(self.spark, self.path("fact")):
-            self._write_partitioned(empty([], FACT_SCHEMA), "fact", mode="overwrite")
+            self._write_partitioned(self.spark.createDataFrame([], FACT_SCHEMA), "fact", mode="overwrite")
+
+    def create_dimension_table(self) -> None:
+        """Writes an empty first dimension snapshot if there is none."""
         if self._current("dimension") is None and self.dimension_version() is None:
-            self.write_dimension(empty([], DIM_SCHEMA))
+            self.write_dimension(self.spark.createDataFrame([], DIM_SCHEMA))
+
+    def create_tables(self) -> "Warehouse":
+        """Creates the staging, fact and dimension tables if they are absent."""
+        self.create_staging_table()
+        self.create_fact_table()
+        self.create_dimension_table()
         return self
 
     def adopt(self, staging: DataFrame | None = None, fact: DataFrame | None = None,
@@ -184,14 +197,17 @@ class Warehouse:
            .partitionBy(_PARTITION)
            .parquet(self.path(table)))
 
-    def overwrite_dates(self, df: DataFrame, table: str, check=None) -> None:
+    def overwrite_dates(self, df: DataFrame, table: str, check=None) -> int:
         """Replaces the date partitions present in ``df``; other dates stay.
 
         ``df`` must hold the complete new content of each of its dates.  It is
         materialised first, so the write never reads the partitions it
         replaces; ``check(rows)`` may reject the rows before anything changes.
         """
-        stable = materialize(df)
+        counted = Observation(f"{table}_rows")
+        stable = materialize(df.observe(counted, F.count(F.lit(1)).alias("rows")))
+        rows = counted.get["rows"]
+        log.info("%s: rewriting %d rows in the dates they cover", table, rows)
         if check is not None:
             check(stable)
         adopted = self._current(table)
@@ -201,8 +217,9 @@ class Warehouse:
             kept = adopted.select(*stable.columns).join(dates, _PARTITION, "left_anti")
             self._write_partitioned(kept.unionByName(stable), table, mode="overwrite")
             del self._adopted[table]
-            return
+            return rows
         self._write_partitioned(stable, table, mode="overwrite")
+        return rows
 
     def write_dimension(self, dim: DataFrame) -> int:
         """Writes ``dim`` as the next complete snapshot and returns its version."""
