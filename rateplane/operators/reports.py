@@ -300,3 +300,41 @@ def as_of_conversion(requests: DataFrame, fact: DataFrame) -> DataFrame:
     local = F.round(F.col("amount") * F.col("rate"), 2).cast("decimal(38,2)")
     return j.select("request_id", "rate_date", F.col("rate").cast("decimal(15,6)"),
                     local.alias("local_amount"))
+
+
+def uncovered_fact_currencies(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Currencies with fact rows that no dimension version covers on their date.
+
+    The fact carries only the natural key, so nothing enforces that a version
+    exists; a gap breaks point-in-time reports.  One row per (feed, code) with
+    at least one uncovered fact row.
+    """
+    pit = point_in_time_quotes(fact, dim)
+    per_key = pit.groupBy(*CURRENCY_KEY).agg(
+        F.count(F.lit(1)).alias("n_fact_rows"),
+        F.count_if(F.col("moeda_id").isNull()).alias("n_uncovered"),
+        F.min(F.when(F.col("moeda_id").isNull(), F.col("data_fechamento"))).alias("first_uncovered"),
+        F.max(F.when(F.col("moeda_id").isNull(), F.col("data_fechamento"))).alias("last_uncovered"))
+    keys = dim.select(*CURRENCY_KEY).distinct().withColumn("has_versions", F.lit(True))
+    j = per_key.where(F.col("n_uncovered") > 0).join(keys, CURRENCY_KEY, "left")
+    return j.select(*CURRENCY_KEY, "n_fact_rows", "n_uncovered", "first_uncovered", "last_uncovered",
+                    F.coalesce("has_versions", F.lit(False)).alias("has_versions"))
+
+
+def feed_freshness(feeds: DataFrame, runs: DataFrame, files: DataFrame, staging: DataFrame,
+                   fact: DataFrame) -> DataFrame:
+    """Per feed: the latest run day, loadable file day, staged day and fact day.
+
+    ``fact_lag_days`` counts the days from the latest fact date to the latest
+    run day; a growing lag means loads are failing somewhere upstream.
+    """
+    from rateplane.sources.feed_files import is_loadable
+    last_run = runs.groupBy("feed").agg(F.max("ds").alias("last_run_ds"))
+    last_file = (files.where(is_loadable()).groupBy("feed").agg(F.max("ds").alias("last_loadable_ds")))
+    last_staged = staging.groupBy("feed").agg(F.max("data_fechamento").alias("last_staged_date"))
+    last_fact = fact.groupBy("feed").agg(F.max("data_fechamento").alias("last_fact_date"))
+    j = (feeds.select("feed", "active")
+              .join(last_run, "feed", "left").join(last_file, "feed", "left")
+              .join(last_staged, "feed", "left").join(last_fact, "feed", "left"))
+    return j.select("feed", "active", "last_run_ds", "last_loadable_ds", "last_staged_date", "last_fact_date",
+                    F.datediff("last_run_ds", "last_fact_date").alias("fact_lag_days"))

@@ -297,6 +297,27 @@ SELECT DISTINCT feed, moeda_codigo, {_trim('moeda_tipo')} AS moeda_tipo,
        CAST(NULL AS DATE) AS data_fim, true AS registro_ativo
 FROM quotes_staged WHERE moeda_codigo IS NOT NULL"""
 
+UNCOVERED_FACT_CURRENCIES_SQL = f"""
+WITH pit AS ({POINT_IN_TIME_QUOTES_SQL}),
+per_key AS (
+    SELECT feed, moeda_codigo, count(*) AS n_fact_rows, CAST(count_if(moeda_id IS NULL) AS BIGINT) AS n_uncovered,
+           min(data_fechamento) FILTER (WHERE moeda_id IS NULL) AS first_uncovered,
+           max(data_fechamento) FILTER (WHERE moeda_id IS NULL) AS last_uncovered
+    FROM pit GROUP BY feed, moeda_codigo)
+SELECT p.*, EXISTS (SELECT 1 FROM currency_versions c WHERE c.feed = p.feed AND c.moeda_codigo = p.moeda_codigo)
+           AS has_versions
+FROM per_key p WHERE n_uncovered > 0"""
+
+FEED_FRESHNESS_SQL = f"""
+SELECT f.feed, f.active,
+       (SELECT max(ds) FROM load_runs r WHERE r.feed = f.feed) AS last_run_ds,
+       (SELECT max(ds) FROM feed_files x WHERE x.feed = f.feed AND {_LOADABLE}) AS last_loadable_ds,
+       (SELECT max(data_fechamento) FROM quotes_staged s WHERE s.feed = f.feed) AS last_staged_date,
+       (SELECT max(data_fechamento) FROM quote_facts q WHERE q.feed = f.feed) AS last_fact_date,
+       CAST((SELECT max(ds) FROM load_runs r WHERE r.feed = f.feed)
+            - (SELECT max(data_fechamento) FROM quote_facts q WHERE q.feed = f.feed) AS INTEGER) AS fact_lag_days
+FROM feeds f"""
+
 REPORTS_SQL: dict[str, str] = {
     "active_dimension_count": ACTIVE_DIMENSION_COUNT_SQL,
     "daily_volume": DAILY_VOLUME_SQL,
@@ -334,4 +355,6 @@ REPORTS_SQL: dict[str, str] = {
     "distinct_dimension_rows": DISTINCT_DIMENSION_ROWS_SQL,
     "clean_symbols": CLEAN_SYMBOLS_SQL,
     "project_dimension": PROJECT_DIMENSION_SQL,
+    "uncovered_fact_currencies": UNCOVERED_FACT_CURRENCIES_SQL,
+    "feed_freshness": FEED_FRESHNESS_SQL,
 }

@@ -335,6 +335,16 @@ def as_of_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.as_of_conversion(t.read_table(spark, tables_dir, "fx_requests"), t.read_fact(spark, tables_dir))
 
 
+def uncovered_fact_currencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.uncovered_fact_currencies(t.read_fact(spark, tables_dir), t.read_dimension(spark, tables_dir))
+
+
+def feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.feed_freshness(t.read_feeds(spark, tables_dir), t.read_load_runs(spark, tables_dir),
+                                  t.read_feed_files(spark, tables_dir), t.read_staging(spark, tables_dir),
+                                  t.read_fact(spark, tables_dir))
+
+
 # -- loads --------------------------------------------------------------------
 
 def staging_load(spark: SparkSession, tables_dir: str) -> DataFrame:
