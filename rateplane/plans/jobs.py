@@ -170,7 +170,10 @@ def bulk_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- fact ---------------------------------------------------------------------
 
 def fact_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fact_ops.fact_upsert(t.read_fact(spark, tables_dir), t.read_staging(spark, tables_dir))
+    """Upserts all of staging into the fact, rewriting only the dates it touches."""
+    wh = Warehouse.fresh(spark, "fact_upsert").adopt(fact=t.read_fact(spark, tables_dir))
+    loads.upsert_fact(wh, t.read_staging(spark, tables_dir))
+    return wh.fact()
 
 
 def fact_insert_ignore(spark: SparkSession, tables_dir: str) -> DataFrame:

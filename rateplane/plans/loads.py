@@ -109,6 +109,12 @@ def _apply_rows(wh: Warehouse, batch_rows: DataFrame, effective_date, fact_base)
     wh.append(plan.skipped.withColumn("reported_at", F.current_timestamp()), "skipped_dimension_rows")
     wh.write_dimension(plan.merged())
 
+    upsert_fact(wh, batch_rows, fact_base)
+
+
+def upsert_fact(wh: Warehouse, batch_rows: DataFrame, fact_base: DataFrame | None = None) -> None:
+    """Upserts staging rows into the fact, rewriting only the dates they touch."""
+    batch_rows = drop_invalid_keys(batch_rows)
     # Only the dates the batch touches are read and rewritten; on a
     # date-partitioned fact the semi join prunes the other partitions.
     touched = batch_rows.select(_DATE).distinct()
@@ -163,3 +169,14 @@ def daily_load(wh: Warehouse, files: DataFrame, ds: dt.date) -> DataFrame:
     rows = wh.staging().where(F.col(_DATE) == day)
     load_staging_into_warehouse(wh, rows)
     return wh.fact().where(F.col(_DATE) == day)
+
+
+def run_daily(spark, warehouse_root: str, feed_files_path: str, ds: dt.date) -> DataFrame:
+    """The scheduled entry point: business day ``ds`` into the warehouse at ``warehouse_root``.
+
+    ``feed_files_path`` holds the landed fetches (Parquet).  Returns the fact
+    rows dated ``ds`` after the run.
+    """
+    from rateplane.schemas import FEED_FILES_SCHEMA
+    files = spark.read.schema(FEED_FILES_SCHEMA).parquet(feed_files_path)
+    return daily_load(Warehouse(spark, warehouse_root), files, ds)
