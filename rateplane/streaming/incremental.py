@@ -67,12 +67,27 @@ def remember_fact_base(wh: Warehouse) -> DataFrame:
 
 
 class FeedFileBatches:
-    """The ``foreachBatch`` function of the incremental load."""
+    """The ``foreachBatch`` function of the incremental load.
+
+    Until the staging rows that were already there when the stream first
+    started have reached the warehouse (a marker records it), a micro-batch
+    applies every staging day instead of only the days it touched.
+    """
 
     def __init__(self, wh: Warehouse, fact_base: DataFrame | None):
         self.wh = wh
         self.fact_base = fact_base
 
+    @property
+    def marker(self) -> str:
+        return self.wh.path(f"{_FACT_BASE}/_STAGING_APPLIED")
+
+    def catch_up(self) -> None:
+        """Applies all of staging once if no micro-batch has done it yet."""
+        if not path_exists(self.wh.spark, self.marker):
+            load_staging_into_warehouse(self.wh, self.wh.staging(), fact_base=self.fact_base)
+            _touch(self.wh.spark, self.marker)
+
     def __call__(self, fetches: DataFrame, epoch_id: int) -> None:
         wh, spark = self.wh, self.wh.spark
         ledger = wh.side_table(_LEDGER, _LEDGER_SCHEMA)
@@ -93,7 +108,10 @@ class FeedFileBatches:
                 rows.write.mode("append").parquet(wh.path(_LEDGER))
             days = load_files_into_staging(wh, fresh, start_seq=F.lit(start_seq).cast("bigint"),
                                            skip_loaded=False)
-            load_staging_into_warehouse(wh, staging_days(wh, days), fact_base=self.fact_base)
+            if path_exists(spark, self.marker):
+                load_staging_into_warehouse(wh, staging_days(wh, days), fact_base=self.fact_base)
+            else:
+                self.catch_up()
         finally:
             fresh.unpersist()
 
@@ -108,20 +126,15 @@ def incremental_load(spark: SparkSession, source: str, wh: Warehouse, checkpoint
     the returned ``StreamingQuery``.
     """
     wh.create_tables()
-    first_start = not path_exists(spark, wh.path(_FACT_BASE))
-    base = remember_fact_base(wh)
-    marker = wh.path(f"{_FACT_BASE}/_STAGING_APPLIED")
-    if first_start or not path_exists(spark, marker):
-        # Staging rows that were already there when the stream first started
-        # are applied once, so the fact reflects all of staging.
-        load_staging_into_warehouse(wh, wh.staging(), fact_base=base)
-        _touch(spark, marker)
+    batches = FeedFileBatches(wh, remember_fact_base(wh))
     writer = (read_landed_files(spark, source, max_files_per_trigger, file_glob)
-              .writeStream.foreachBatch(FeedFileBatches(wh, base))
+              .writeStream.foreachBatch(batches)
               .option("checkpointLocation", checkpoint))
     if until_caught_up:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
+        # With nothing new to read, the existing staging still reaches the warehouse.
+        batches.catch_up()
         return query
     return writer.start()
 
