@@ -318,6 +318,55 @@ SELECT f.feed, f.active,
             - (SELECT max(data_fechamento) FROM quote_facts q WHERE q.feed = f.feed) AS INTEGER) AS fact_lag_days
 FROM feeds f"""
 
+_TRIMMED_STAGING = f"""
+    SELECT seq, feed, data_fechamento, moeda_codigo, {_trim('moeda_tipo')} AS tipo,
+           {_trim('moeda_descricao')} AS descr
+    FROM quotes_staged WHERE moeda_codigo IS NOT NULL"""
+
+DIMENSION_REBUILD_SQL = f"""
+WITH s AS ({_TRIMMED_STAGING}),
+b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY feed, moeda_codigo, data_fechamento
+                                                  ORDER BY seq DESC) AS rn FROM s) WHERE rn = 1),
+k AS (SELECT *, lag(tipo) OVER w AS prev_tipo, lag(descr) OVER w AS prev_descr, row_number() OVER w AS pos
+      FROM b WINDOW w AS (PARTITION BY feed, moeda_codigo ORDER BY data_fechamento)),
+v AS (SELECT * FROM k WHERE pos = 1 OR prev_tipo IS DISTINCT FROM tipo OR prev_descr IS DISTINCT FROM descr),
+n AS (SELECT *, lead(data_fechamento) OVER (PARTITION BY feed, moeda_codigo ORDER BY data_fechamento) AS next_start
+      FROM v)
+SELECT CAST(row_number() OVER (ORDER BY data_fechamento, seq) AS BIGINT) AS moeda_id, feed, moeda_codigo,
+       tipo AS moeda_tipo, descr AS moeda_descricao, data_fechamento AS data_inicio,
+       next_start - 1 AS data_fim, next_start IS NULL AS registro_ativo
+FROM n"""
+
+SCD2_SEQUENCE_REPLAY_SQL = f"""
+WITH s AS ({_TRIMMED_STAGING}),
+e AS (SELECT feed, moeda_codigo, data_fechamento, tipo, descr, min(seq) AS first_seq FROM s
+      GROUP BY feed, moeda_codigo, data_fechamento, tipo, descr),
+k AS (SELECT *, lag(tipo) OVER w AS prev_tipo, lag(descr) OVER w AS prev_descr, row_number() OVER w AS pos
+      FROM e WINDOW w AS (PARTITION BY feed, moeda_codigo ORDER BY data_fechamento, first_seq)),
+v AS (SELECT * FROM k WHERE pos = 1 OR prev_tipo IS DISTINCT FROM tipo OR prev_descr IS DISTINCT FROM descr),
+n AS (SELECT *, lead(data_fechamento) OVER (PARTITION BY feed, moeda_codigo ORDER BY data_fechamento, first_seq)
+          AS next_start FROM v)
+SELECT CAST(row_number() OVER (ORDER BY data_fechamento, first_seq) AS BIGINT) AS moeda_id, feed, moeda_codigo,
+       tipo AS moeda_tipo, descr AS moeda_descricao, data_fechamento AS data_inicio,
+       next_start - 1 AS data_fim, next_start IS NULL AS registro_ativo
+FROM n"""
+
+SCD2_INTEGRITY_SQL = """
+WITH d AS (SELECT *, count_if(registro_ativo) OVER (PARTITION BY feed, moeda_codigo) AS n_active
+           FROM currency_versions),
+spans AS (SELECT * FROM currency_versions WHERE data_fim IS NULL OR data_fim >= data_inicio)
+SELECT DISTINCT rule, moeda_id FROM (
+    SELECT 'multiple_active' AS rule, moeda_id FROM d WHERE registro_ativo AND n_active > 1
+    UNION ALL SELECT 'open_inactive', moeda_id FROM d WHERE data_fim IS NULL AND NOT registro_ativo
+    UNION ALL SELECT 'closed_active', moeda_id FROM d WHERE data_fim IS NOT NULL AND registro_ativo
+    UNION ALL SELECT 'empty_interval', moeda_id FROM d WHERE data_fim < data_inicio
+    UNION ALL SELECT 'null_text', moeda_id FROM d
+        WHERE moeda_tipo IN ('None', 'nan') OR moeda_descricao IN ('None', 'nan')
+    UNION ALL SELECT 'overlap', a.moeda_id FROM spans a JOIN spans b
+        ON a.feed = b.feed AND a.moeda_codigo = b.moeda_codigo AND a.moeda_id <> b.moeda_id
+       AND a.data_inicio <= coalesce(b.data_fim, DATE '9999-12-31')
+       AND b.data_inicio <= coalesce(a.data_fim, DATE '9999-12-31'))"""
+
 REPORTS_SQL: dict[str, str] = {
     "active_dimension_count": ACTIVE_DIMENSION_COUNT_SQL,
     "daily_volume": DAILY_VOLUME_SQL,
@@ -357,4 +406,7 @@ REPORTS_SQL: dict[str, str] = {
     "project_dimension": PROJECT_DIMENSION_SQL,
     "uncovered_fact_currencies": UNCOVERED_FACT_CURRENCIES_SQL,
     "feed_freshness": FEED_FRESHNESS_SQL,
+    "dimension_rebuild": DIMENSION_REBUILD_SQL,
+    "scd2_sequence_replay": SCD2_SEQUENCE_REPLAY_SQL,
+    "scd2_integrity": SCD2_INTEGRITY_SQL,
 }
