@@ -70,32 +70,37 @@ def load_validation_report(dim: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def constraint_violations(staging: DataFrame, fact: DataFrame, dim: DataFrame) -> DataFrame:
-    """Breaches of the primary keys and NOT NULL rules, one row per rule."""
-    code = F.col("moeda_codigo")
+    """Breaches of the primary keys and NOT NULL rules, one row per rule.
 
-    def repeated(df: DataFrame, keys: list, rule: str) -> DataFrame:
-        per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("c"))
-        return per_key.agg(F.count_if(F.col("c") > 1).alias("n")).select(F.lit(rule).alias("rule"), "n")
-
-    def counted(df: DataFrame, cond, rule: str) -> DataFrame:
-        return df.agg(F.count_if(cond).alias("n")).select(F.lit(rule).alias("rule"), "n")
-
-    active = dim.where(F.col("registro_ativo"))
-    parts = [
-        repeated(staging.where(code.isNotNull()), FACT_KEY, "staging_repeated_fact_key"),
-        counted(staging, code.isNull(), "staging_null_code"),
-        repeated(fact.where(F.col("feed").isNotNull() & F.col("data_fechamento").isNotNull()
-                            & code.isNotNull()), FACT_KEY, "fact_repeated_key"),
-        counted(fact, F.col("feed").isNull() | F.col("data_fechamento").isNull() | code.isNull(),
-                "fact_null_key"),
-        repeated(dim.where(F.col("moeda_id").isNotNull()), ["moeda_id"], "dim_repeated_id"),
-        counted(dim, F.col("data_inicio").isNull(), "dim_null_start"),
-        repeated(active, CURRENCY_KEY, "dim_multiple_active"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("n", F.col("n").cast("bigint"))
+    One grouped pass per table and key: the per-key counts give both the
+    repeated keys and the rows with a null key part.
+    """
+    code = F.col("moeda_codigo")
+    c = F.col("_c")
+    null_key = F.col("feed").isNull() | F.col("data_fechamento").isNull() | code.isNull()
+
+    staging_counts = staging.groupBy(*FACT_KEY).agg(F.count(F.lit(1)).alias("_c")).agg(
+        F.count_if(code.isNotNull() & (c > 1)).alias("staging_repeated_fact_key"),
+        F.sum(F.when(code.isNull(), c)).alias("staging_null_code"))
+    fact_counts = fact.groupBy(*FACT_KEY).agg(F.count(F.lit(1)).alias("_c")).agg(
+        F.count_if(~null_key & (c > 1)).alias("fact_repeated_key"),
+        F.sum(F.when(null_key, c)).alias("fact_null_key"))
+    id_counts = dim.groupBy("moeda_id").agg(F.count(F.lit(1)).alias("_c"),
+                                            F.count_if(F.col("data_inicio").isNull()).alias("_null_start")).agg(
+        F.count_if(F.col("moeda_id").isNotNull() & (c > 1)).alias("dim_repeated_id"),
+        F.sum("_null_start").alias("dim_null_start"))
+    active_counts = (dim.where(F.col("registro_ativo")).groupBy(*CURRENCY_KEY)
+                        .agg(F.count(F.lit(1)).alias("_c"))
+                        .agg(F.count_if(c > 1).alias("dim_multiple_active")))
+
+    def long(wide: DataFrame) -> DataFrame:
+        rules = wide.columns
+        pairs = ", ".join(f"'{r}', `{r}`" for r in rules)
+        return wide.selectExpr(f"stack({len(rules)}, {pairs}) as (rule, n)")
+
+    out = long(staging_counts).unionByName(long(fact_counts)).unionByName(long(id_counts)) \
+        .unionByName(long(active_counts))
+    return out.select("rule", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
 
 
 def monthly_average_rates(fact: DataFrame) -> DataFrame:

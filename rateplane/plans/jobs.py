@@ -2,9 +2,9 @@
 
 A job reads the tables it needs from ``tables_dir`` (``<name>.parquet``), runs
 its plan on Spark and returns the result as a DataFrame.  Jobs that load data
-first import the given staging, fact and dimension into a new warehouse under
-the session's shared checkpoint folder, write there, and return what they
-wrote, read back from storage.
+start a new warehouse under the session's shared checkpoint folder from the
+given staging, fact and dimension, write there, and return what they wrote,
+read back from storage.
 """
 
 import datetime as dt

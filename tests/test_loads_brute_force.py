@@ -3,14 +3,10 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from rateplane import tables as t
-from rateplane.operators import fact as fact_ops
-from rateplane.operators import scd2
 from rateplane.plans import jobs
 from rateplane.schemas import FACT_COLUMNS, STAGING_COLUMNS
-from rateplane.sources import feed_files as ff
 from tests import brute_force as bf
 
 DATA = ["sf001", "odd"]
