@@ -16,6 +16,7 @@ file system (HDFS, object stores) as well as a local folder.
 
 import logging
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +63,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def materialized(df: DataFrame):
+    """``materialize`` for the span of a block; the files are removed after it.
+
+    Only the folder this call created is removed, once the block is done.
+    """
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/materialized/{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        p, fs = _jpath(spark, path)
+        fs.delete(p, True)
+
+
 def _jpath(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -205,20 +222,20 @@ class Warehouse:
         replaces; ``check(rows)`` may reject the rows before anything changes.
         """
         counted = Observation(f"{table}_rows")
-        stable = materialize(df.observe(counted, F.count(F.lit(1)).alias("rows")))
-        rows = counted.get["rows"]
-        log.info("%s: rewriting %d rows in the dates they cover", table, rows)
-        if check is not None:
-            check(stable)
-        adopted = self._current(table)
-        if adopted is not None:
-            # First write of an adopted table: untouched dates come along.
-            dates = stable.select(_PARTITION).distinct()
-            kept = adopted.select(*stable.columns).join(dates, _PARTITION, "left_anti")
-            self._write_partitioned(kept.unionByName(stable), table, mode="overwrite")
-            del self._adopted[table]
-            return rows
-        self._write_partitioned(stable, table, mode="overwrite")
+        with materialized(df.observe(counted, F.count(F.lit(1)).alias("rows"))) as stable:
+            rows = counted.get["rows"]
+            log.info("%s: rewriting %d rows in the dates they cover", table, rows)
+            if check is not None:
+                check(stable)
+            adopted = self._current(table)
+            if adopted is not None:
+                # First write of an adopted table: untouched dates come along.
+                dates = stable.select(_PARTITION).distinct()
+                kept = adopted.select(*stable.columns).join(dates, _PARTITION, "left_anti")
+                self._write_partitioned(kept.unionByName(stable), table, mode="overwrite")
+                del self._adopted[table]
+            else:
+                self._write_partitioned(stable, table, mode="overwrite")
         return rows
 
     def write_dimension(self, dim: DataFrame) -> int:
