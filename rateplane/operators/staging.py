@@ -82,12 +82,12 @@ class ReplaceDay:
     day changes; a day whose latest file has no line of its own is not replaced.
     """
 
-    def __init__(self, staging: DataFrame, annotated: DataFrame):
+    def __init__(self, staging: DataFrame, annotated: DataFrame, start_seq=None):
         accepted = annotated.where(F.col("accepted"))
         latest = (accepted.groupBy("feed", "ds").agg(F.max(_order()).alias("_pick"))
                           .select(F.col("_pick.file_id").alias("file_id")))
         chosen = accepted.join(latest, "file_id", "left_semi")
-        rows = new_staging_rows(chosen, max_seq(staging))
+        rows = new_staging_rows(chosen, max_seq(staging) if start_seq is None else start_seq)
         on_date = rows.where(F.col("data_fechamento") == F.col("ds"))
         self.left_out = rows.where(F.col("data_fechamento") != F.col("ds")).select(
             "file_id", "line_no", "feed", "ds", "data_fechamento")

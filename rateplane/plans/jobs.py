@@ -154,10 +154,15 @@ def replace_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest accepted file per feed day replaces that day; written to a new warehouse."""
     wh = _warehouse(spark, tables_dir, "replace_day")
     with cached(ff.annotate_files(t.read_feed_files(spark, tables_dir))) as annotated:
-        plan = staging_ops.ReplaceDay(wh.staging(), annotated)
+        start = wh.seq_high_water()
+        plan = staging_ops.ReplaceDay(wh.staging(), annotated, start_seq=start)
         wh.append(plan.left_out, "off_date_lines")
-        new_content = plan.result.join(plan.touched_dates, "data_fechamento", "left_semi")
-        wh.overwrite_dates(new_content, "staging")
+        dates = wh.dates_of(plan.touched_dates)
+        if dates:
+            current = wh.staging().where(F.col("data_fechamento").isin(dates))
+            stats = wh.overwrite_dates(staging_ops.ReplaceDay(current, annotated, start_seq=start).result,
+                                       "staging")
+            wh.record_seq_high_water(max(start, stats.get("max_seq") or 0))
     return wh.staging()
 
 

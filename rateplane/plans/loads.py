@@ -43,13 +43,14 @@ def check_fact_keys(fact: DataFrame) -> None:
         raise ConstraintError(f"{stats['n'] - stats['keys']} fact rows repeat a key")
 
 
-def load_files_into_staging(wh: Warehouse, files: DataFrame, start_seq=None,
+def load_files_into_staging(wh: Warehouse, files: DataFrame, start_seq: int | None = None,
                             skip_loaded: bool = True) -> DataFrame:
     """Applies every loadable fetch in ``files`` to staging, in fetch order.
 
     Rejected files are quarantined with their raw bytes and the reason.
     Fetches already loaded into this warehouse are skipped (``skip_loaded``),
-    so loading the same files again changes nothing.  Returns the
+    so loading the same files again changes nothing.  Only the staging dates
+    the files touch are read and rewritten.  Returns the
     (feed, data_fechamento) days whose staging rows changed, already
     materialised, for the warehouse step.
     """
@@ -66,11 +67,16 @@ def load_files_into_staging(wh: Warehouse, files: DataFrame, start_seq=None,
             F.coalesce(F.sum(F.when(F.col("accepted"), F.size("lines"))), F.lit(0)).alias("accepted_lines"))
         wh.append(rejected_files(annotated, keep_body=True), "rejected_files", key="file_id")
         log.info("landed files: %s", stages.get)
-        load = StagingLoad(wh.staging(), annotated, start_seq=start_seq)
-        touched_days = materialize(load.touched_days)
-        touched_dates = touched_days.select(_DATE).distinct()
-        new_content = load.result.join(touched_dates, _DATE, "left_semi")
-        wh.overwrite_dates(new_content, "staging")
+        start = wh.seq_high_water() if start_seq is None else int(start_seq)
+        # The touched days follow from the files alone; staging is then read
+        # only for those dates (a partition filter, not a scan of all days).
+        touched_days = materialize(StagingLoad(wh.staging(), annotated, start_seq=start).touched_days)
+        dates = wh.dates_of(touched_days)
+        if dates:
+            current = wh.staging().where(F.col(_DATE).isin(dates))
+            load = StagingLoad(current, annotated, start_seq=start)
+            stats = wh.overwrite_dates(load.result, "staging")
+            wh.record_seq_high_water(max(start, stats.get("max_seq") or 0))
         # Recorded only once staging is written: a failure before this point
         # leaves the fetches to be loaded again.
         wh.append(annotated.select("file_id", "feed", "ds", "fetched_at", "accepted"), LOADED_FILES,
@@ -115,10 +121,12 @@ def _apply_rows(wh: Warehouse, batch_rows: DataFrame, effective_date, fact_base)
 def upsert_fact(wh: Warehouse, batch_rows: DataFrame, fact_base: DataFrame | None = None) -> None:
     """Upserts staging rows into the fact, rewriting only the dates they touch."""
     batch_rows = drop_invalid_keys(batch_rows)
-    # Only the dates the batch touches are read and rewritten; on a
-    # date-partitioned fact the semi join prunes the other partitions.
-    touched = batch_rows.select(_DATE).distinct()
-    current = wh.fact().join(touched, _DATE, "left_semi")
+    # Only the dates the batch touches are read and rewritten (a partition
+    # filter on the date-partitioned fact).
+    dates = wh.dates_of(batch_rows)
+    if not dates:
+        return
+    current = wh.fact().where(F.col(_DATE).isin(dates))
     if fact_base is None:
         new_content = fact_upsert(current, batch_rows)
     else:
@@ -131,8 +139,8 @@ def upsert_fact(wh: Warehouse, batch_rows: DataFrame, fact_base: DataFrame | Non
 
 def staging_days(wh: Warehouse, days: DataFrame) -> DataFrame:
     """Staging rows of the given (feed, data_fechamento) days (partition-pruned)."""
-    dates = days.select(_DATE).distinct()
-    return (wh.staging().join(dates, _DATE, "left_semi")
+    dates = wh.dates_of(days)
+    return (wh.staging().where(F.col(_DATE).isin(dates))
                         .join(days.select("feed", _DATE), ["feed", _DATE], "left_semi"))
 
 

@@ -214,7 +214,28 @@ class Warehouse:
            .partitionBy(_PARTITION)
            .parquet(self.path(table)))
 
-    def overwrite_dates(self, df: DataFrame, table: str, check=None) -> int:
+    def seq_high_water(self) -> int:
+        """The greatest staging seq ever written (0 for an empty staging).
+
+        Loads record it after each staging write, so a load never scans the
+        whole staging table for it; only the first load of a warehouse does.
+        """
+        marks = self.side_table("seq_marks")
+        if marks is not None:
+            value = marks.agg(F.max("seq")).first()[0]
+        else:
+            value = self.staging().agg(F.max("seq")).first()[0]
+        return int(value or 0)
+
+    def record_seq_high_water(self, value: int) -> None:
+        self.spark.createDataFrame([(int(value),)], "seq bigint").write.mode("append").parquet(
+            self.path("seq_marks"))
+
+    def dates_of(self, df: DataFrame) -> list:
+        """The distinct business dates in ``df``: at most one per calendar day."""
+        return [r[0] for r in df.select(_PARTITION).distinct().collect()]
+
+    def overwrite_dates(self, df: DataFrame, table: str, check=None) -> dict:
         """Replaces the date partitions present in ``df``; other dates stay.
 
         ``df`` must hold the complete new content of each of its dates.  It is
@@ -222,9 +243,12 @@ class Warehouse:
         replaces; ``check(rows)`` may reject the rows before anything changes.
         """
         counted = Observation(f"{table}_rows")
-        with materialized(df.observe(counted, F.count(F.lit(1)).alias("rows"))) as stable:
-            rows = counted.get["rows"]
-            log.info("%s: rewriting %d rows in the dates they cover", table, rows)
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        if "seq" in df.columns:
+            metrics.append(F.max("seq").alias("max_seq"))
+        with materialized(df.observe(counted, *metrics)) as stable:
+            stats = counted.get
+            log.info("%s: rewriting %d rows in the dates they cover", table, stats["rows"])
             if check is not None:
                 check(stable)
             adopted = self._current(table)
@@ -236,7 +260,7 @@ class Warehouse:
                 del self._adopted[table]
             else:
                 self._write_partitioned(stable, table, mode="overwrite")
-        return rows
+        return stats
 
     def write_dimension(self, dim: DataFrame) -> int:
         """Writes ``dim`` as the next complete snapshot and returns its version."""

@@ -102,12 +102,11 @@ class FeedFileBatches:
             if mine:
                 start_seq = mine[0][0]
             else:
-                start_seq = wh.staging().select(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
+                start_seq = wh.seq_high_water()
                 rows = fresh.select("file_id", F.lit(epoch_id).cast("bigint").alias("epoch_id"),
                                     F.lit(start_seq).cast("bigint").alias("start_seq"))
                 rows.write.mode("append").parquet(wh.path(_LEDGER))
-            days = load_files_into_staging(wh, fresh, start_seq=F.lit(start_seq).cast("bigint"),
-                                           skip_loaded=False)
+            days = load_files_into_staging(wh, fresh, start_seq=start_seq, skip_loaded=False)
             if path_exists(spark, self.marker):
                 load_staging_into_warehouse(wh, staging_days(wh, days), fact_base=self.fact_base)
             else:
