@@ -1,7 +1,7 @@
 """Declared schemas and column names of the warehouse tables.
 
 Types are declared once and never inferred.  Column names follow the
-warehouse's data contract (Portuguese names, as published by the feeds).
+warehouse's column names (Portuguese, as published by the feeds).
 """
 
 from pyspark.sql import types as T
