@@ -70,11 +70,3 @@ def upsert_actions(fact: DataFrame, staging: DataFrame) -> DataFrame:
                .otherwise("update"))
     return j.select(*FACT_KEY, action.alias("action"),
                     F.coalesce("n_batch_rows", F.lit(0)).cast("bigint").alias("n_batch_rows"))
-
-
-def constraint_checks(fact: DataFrame) -> DataFrame:
-    """Key uniqueness and non-null keys of a fact about to be written."""
-    return fact.agg(
-        F.count_if(F.col("feed").isNull() | F.col("data_fechamento").isNull()
-                   | F.col("moeda_codigo").isNull()).alias("null_keys"),
-        (F.count(F.lit(1)) - F.count_distinct(*FACT_KEY)).alias("repeated_keys"))
