@@ -163,3 +163,19 @@ def test_upsert_variants(spark):
     empty = spark.createDataFrame([], STAGING_SCHEMA)
     assert sorted(map(tuple, fact_ops.fact_upsert(fact, empty).collect()), key=str) == \
         sorted(map(tuple, fact.collect()), key=str)
+
+
+def test_effective_date_applies_last_row_on_that_day(spark):
+    import tempfile
+
+    from rateplane.plans.loads import load_staging_into_warehouse
+    from rateplane.plans.warehouse import Warehouse
+
+    rows = staging_rows(spark, dt.date(2025, 6, 20), [(1, "A", "OLD")], 1).unionByName(
+        staging_rows(spark, dt.date(2025, 6, 23), [(1, "A", "NEW"), (2, "B", "TWO")], 5))
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="effective-")).create_tables()
+    load_staging_into_warehouse(wh, rows, effective_date=dt.date(2025, 6, 24))
+    got = sorted((r.moeda_codigo, r.moeda_descricao, r.data_inicio, r.registro_ativo) for r in wh.dimension().collect())
+    assert got == [(1, "NEW", dt.date(2025, 6, 24), True), (2, "TWO", dt.date(2025, 6, 24), True)]
+    assert sorted((r.moeda_codigo, r.data_fechamento) for r in wh.fact().collect()) == \
+        [(1, dt.date(2025, 6, 20)), (1, dt.date(2025, 6, 23)), (2, dt.date(2025, 6, 23))]
