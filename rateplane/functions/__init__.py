@@ -6,6 +6,7 @@ code generation on the executors; none of them calls Python per row.
 
 from rateplane.functions.clock import (
     date_epoch_millis,
+    loader_today,
     local_wall_clock,
     millis_to_wall_clock,
     previous_day,
@@ -32,7 +33,7 @@ from rateplane.functions.parsing import (
 
 __all__ = [
     "body_has_payload", "body_is_utf8", "body_lines", "body_text", "coerce_int",
-    "date_epoch_millis", "line_fields", "line_is_blank", "line_is_good",
+    "date_epoch_millis", "line_fields", "line_is_blank", "line_is_good", "loader_today",
     "local_wall_clock", "millis_to_wall_clock", "number_in_order", "parse_code",
     "parse_dayfirst_date", "parse_locale_number", "previous_day", "text_or_null",
     "truncate_to_day", "unicode_trim",

@@ -55,3 +55,8 @@ def truncate_to_day(ts) -> Column:
 def previous_day(d) -> Column:
     """The day before: where a closed SCD2 version ends (``data_fim`` is inclusive)."""
     return F.date_sub(_col(d), 1)
+
+
+def loader_today(spark, zone: str = LOADER_ZONE):
+    """Today's calendar date on the loader's wall clock (one value, for a load's parameters)."""
+    return spark.range(1).select(truncate_to_day(local_wall_clock(F.current_timestamp(), zone))).first()[0]

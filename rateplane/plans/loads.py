@@ -163,19 +163,22 @@ def backfill_load(wh: Warehouse, files: DataFrame) -> DataFrame:
     return wh.fact()
 
 
-def daily_load(wh: Warehouse, files: DataFrame, ds: dt.date) -> DataFrame:
+def daily_load(wh: Warehouse, files: DataFrame, ds: dt.date,
+               effective_date: dt.date | None = None) -> DataFrame:
     """The scheduled run for business day ``ds`` across all feeds.
 
     Creates missing tables, replaces day ``ds`` in staging from that day's
-    files, then merges that day into the dimension (effective date ``ds``) and
-    upserts its facts.  A missing or empty day loads nothing and does not fail.
-    Returns the fact rows dated ``ds``.
+    files, then merges that day into the dimension and upserts its facts.
+    Versions take ``ds`` as their effective date unless ``effective_date`` is
+    given (for example ``functions.clock.loader_today(spark)``, the load's
+    own calendar date).  A missing or empty day loads nothing and does not
+    fail.  Returns the fact rows dated ``ds``.
     """
     wh.create_tables()
     day = F.lit(ds).cast("date")
     load_files_into_staging(wh, files.where(F.col("ds") == day))
     rows = wh.staging().where(F.col(_DATE) == day)
-    load_staging_into_warehouse(wh, rows)
+    load_staging_into_warehouse(wh, rows, effective_date=effective_date)
     return wh.fact().where(F.col(_DATE) == day)
 
 
