@@ -157,9 +157,8 @@ def replace_day(spark: SparkSession, tables_dir: str) -> DataFrame:
         start = wh.seq_high_water()
         plan = staging_ops.ReplaceDay(wh.staging(), annotated, start_seq=start)
         wh.append(plan.left_out, "off_date_lines")
-        dates = wh.dates_of(plan.touched_dates)
-        if dates:
-            current = wh.staging().where(F.col("data_fechamento").isin(dates))
+        current, any_date = wh.only_dates(wh.staging(), plan.touched_dates)
+        if any_date:
             stats = wh.overwrite_dates(staging_ops.ReplaceDay(current, annotated, start_seq=start).result,
                                        "staging")
             wh.record_seq_high_water(max(start, stats.get("max_seq") or 0))

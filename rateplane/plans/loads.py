@@ -71,9 +71,8 @@ def load_files_into_staging(wh: Warehouse, files: DataFrame, start_seq: int | No
         # The touched days follow from the files alone; staging is then read
         # only for those dates (a partition filter, not a scan of all days).
         touched_days = materialize(StagingLoad(wh.staging(), annotated, start_seq=start).touched_days)
-        dates = wh.dates_of(touched_days)
-        if dates:
-            current = wh.staging().where(F.col(_DATE).isin(dates))
+        current, any_date = wh.only_dates(wh.staging(), touched_days)
+        if any_date:
             load = StagingLoad(current, annotated, start_seq=start)
             stats = wh.overwrite_dates(load.result, "staging")
             wh.record_seq_high_water(max(start, stats.get("max_seq") or 0))
@@ -123,10 +122,9 @@ def upsert_fact(wh: Warehouse, batch_rows: DataFrame, fact_base: DataFrame | Non
     batch_rows = drop_invalid_keys(batch_rows)
     # Only the dates the batch touches are read and rewritten (a partition
     # filter on the date-partitioned fact).
-    dates = wh.dates_of(batch_rows)
-    if not dates:
+    current, any_date = wh.only_dates(wh.fact(), batch_rows)
+    if not any_date:
         return
-    current = wh.fact().where(F.col(_DATE).isin(dates))
     if fact_base is None:
         new_content = fact_upsert(current, batch_rows)
     else:
@@ -139,9 +137,8 @@ def upsert_fact(wh: Warehouse, batch_rows: DataFrame, fact_base: DataFrame | Non
 
 def staging_days(wh: Warehouse, days: DataFrame) -> DataFrame:
     """Staging rows of the given (feed, data_fechamento) days (partition-pruned)."""
-    dates = wh.dates_of(days)
-    return (wh.staging().where(F.col(_DATE).isin(dates))
-                        .join(days.select("feed", _DATE), ["feed", _DATE], "left_semi"))
+    current, _ = wh.only_dates(wh.staging(), days)
+    return current.join(days.select("feed", _DATE), ["feed", _DATE], "left_semi")
 
 
 def staging_load(wh: Warehouse, files: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ from rateplane.schemas import (
 )
 
 _PARTITION = "data_fechamento"
+# Touched dates listed in a partition filter at most; more go through a join.
+MAX_LISTED_DATES = 10_000
 log = logging.getLogger("rateplane")
 
 
@@ -231,9 +233,18 @@ class Warehouse:
         self.spark.createDataFrame([(int(value),)], "seq bigint").write.mode("append").parquet(
             self.path("seq_marks"))
 
-    def dates_of(self, df: DataFrame) -> list:
-        """The distinct business dates in ``df``: at most one per calendar day."""
-        return [r[0] for r in df.select(_PARTITION).distinct().collect()]
+    def only_dates(self, rows: DataFrame, dates_from: DataFrame) -> tuple[DataFrame, bool]:
+        """``rows`` restricted to the business dates present in ``dates_from``.
+
+        Up to ``MAX_LISTED_DATES`` dates are fetched (a bounded list) and
+        applied as a partition filter; beyond that a semi join does the work.
+        Returns (restricted rows, whether any date is present).
+        """
+        distinct = dates_from.select(_PARTITION).distinct()
+        dates = [r[0] for r in distinct.limit(MAX_LISTED_DATES + 1).collect()]
+        if len(dates) <= MAX_LISTED_DATES:
+            return rows.where(F.col(_PARTITION).isin(dates)), bool(dates)
+        return rows.join(distinct, _PARTITION, "left_semi"), True
 
     def overwrite_dates(self, df: DataFrame, table: str, check=None) -> dict:
         """Replaces the date partitions present in ``df``; other dates stay.
