@@ -218,7 +218,7 @@ def edge_repeats(runs: DataFrame, length: int, k: int) -> DataFrame:
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         found: list[tuple[int, int, int]] = []
         alike: list[tuple[int, int, bytes, int]] = []
-        columns = [list(rows[c]) for c in RUN_COLUMNS[1:]]
+        columns = [[x.tolist() for x in rows[c]] for c in RUN_COLUMNS[1:]]
         for run, place, suffix, shared in merge_runs(list(zip(columns[0], columns[1], strict=True))):
             if shared < 8 + k:
                 if len(alike) > 1:
@@ -235,8 +235,8 @@ def edge_repeats(runs: DataFrame, length: int, k: int) -> DataFrame:
 
 def maybe_in(ids: DataFrame) -> np.ndarray:
     """A bitmap in which every id of a one-column frame has its bit set."""
-    bit = F.pmod(F.xxhash64(ids.columns[0]), F.lit(FILTER_BITS))
-    words = ids.groupBy(F.floor(bit / 32).alias("word")).agg(F.bit_or(F.shiftleft(F.lit(1).cast("long"), (bit % 32).cast("int"))))
+    places = ids.select(F.pmod(F.xxhash64(ids.columns[0]), F.lit(FILTER_BITS)).alias("bit"))
+    words = places.groupBy(F.floor(F.col("bit") / 32).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(bit % 32 as int)))"))
     bits = np.zeros(FILTER_BITS // 32, dtype=np.int64)
     for word, found in words.collect():  # FILTER_BITS / 32 rows at most
         bits[word] = found

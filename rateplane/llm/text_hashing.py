@@ -135,5 +135,5 @@ def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
         if done == length:
             return out[: len(data) - length + 1]
         piece = piece[: len(piece) - size] * scale + piece[size:]
-        scale = scale * scale
+        scale = np.uint64(int(scale) ** 2 % 2**64)
         size *= 2
