@@ -10,6 +10,8 @@ the cluster however many rows are numbered.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rateplane.plans.warehouse import materialize
+
 _BUCKET = "__range_bucket"
 _LOCAL = "__local_number"
 _OFFSET = "__range_offset"
@@ -31,9 +33,11 @@ def number_in_order(df: DataFrame, order: list, out: str, start=0, weight=None,
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     w = F.lit(1).cast("bigint") if weight is None else (
         F.col(weight) if isinstance(weight, str) else weight).cast("bigint")
-    ranged = (df.repartitionByRange(buckets, *order_cols)
-                .withColumn(_BUCKET, F.spark_partition_id())
-                .withColumn("__w", w))
+    # Stored once: every range exchange samples its own boundaries, so sizes and
+    # running numbers computed from two of them would not fit together.
+    ranged = materialize(df.repartitionByRange(buckets, *order_cols)
+                         .withColumn(_BUCKET, F.spark_partition_id())
+                         .withColumn("__w", w))
     local = ranged.withColumn(
         _LOCAL,
         F.sum("__w").over(Window.partitionBy(_BUCKET).orderBy(*order_cols)

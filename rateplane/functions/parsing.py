@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from rateplane.schemas import RATE_TYPE
 
+# Patterns end in \z: $ would also match before a final line end.
+
 # Number of ';' separated fields in a feed line.
 FIELD_COUNT = 8
 # Positions (0-based) of the fields in a feed line.
@@ -21,16 +23,16 @@ DATE_FIELD, CODE_FIELD, TYPE_FIELD, SYMBOL_FIELD = 0, 1, 2, 3
 RATE_FIELDS = (4, 5, 6, 7)
 
 # Day-first dates, with or without zero padding: 03/06/2025 or 3/6/2025.
-DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 DATE_FORMAT = "d/M/yyyy"
 # A currency code in a feed line: ASCII digits, leading zeros allowed.
-CODE_SHAPE = r"^[0-9]+$"
+CODE_SHAPE = r"^[0-9]+\z"
 # A locale number: digits and grouping dots, optionally a comma and decimals.
-NUMBER_SHAPE = r"^[0-9.]+(,[0-9]+)?$"
+NUMBER_SHAPE = r"^[0-9.]+(,[0-9]+)?\z"
 # A loosely written decimal number, as accepted when coercing codes.
-DECIMAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Leading and trailing Unicode white space (Java regex, Unicode classes on).
-EDGE_WHITE_SPACE = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
+EDGE_WHITE_SPACE = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+\z"
 # Bytes that do not make a payload: space, tab, CR and LF.
 PAYLOAD_BYTE = r"[^ \t\r\n]"
 
@@ -105,11 +107,11 @@ def body_text(body) -> Column:
 def body_lines(body) -> Column:
     """The body's lines as an array: split at LF, a preceding CR dropped."""
     return F.transform(F.split(body_text(body), "\n", -1),
-                       lambda line: F.regexp_replace(line, "\r$", ""))
+                       lambda line: F.regexp_replace(line, r"\r\z", ""))
 
 
 def line_is_blank(line) -> Column:
-    return _col(line).rlike(r"^[ \t]*$")
+    return _col(line).rlike(r"^[ \t]*\z")
 
 
 def line_fields(line) -> dict:

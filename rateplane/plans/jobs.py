@@ -384,20 +384,19 @@ def daily_load(spark: SparkSession, tables_dir: str, ds: dt.date | None = None)
 def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the landed fetches into a warehouse started from the given tables."""
     wh = _warehouse(spark, tables_dir, "incremental_load")
-    inc.incremental_load(spark, tables_dir, wh, checkpoint=wh.path("_stream_checkpoint"),
-                         file_glob="feed_files.parquet")
+    inc.incremental_load(spark, t.stream_path(tables_dir, "feed_files"), wh, checkpoint=wh.path("_stream_checkpoint"))
     return wh.fact()
 
 
 def streaming_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = Warehouse.fresh(spark, "streaming_daily_volume").root
-    return inc.streaming_daily_volume(spark, tables_dir, f"{root}/result", f"{root}/_stream_checkpoint",
-                                      file_glob="feed_files.parquet")
+    return inc.streaming_daily_volume(spark, t.stream_path(tables_dir, "feed_files"), f"{root}/result",
+                                      f"{root}/_stream_checkpoint")
 
 
 def streaming_fact_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams staging rows into a fact started from the given fact table."""
     wh = Warehouse.fresh(spark, "streaming_fact_upsert").adopt(fact=t.read_fact(spark, tables_dir))
-    return inc.streaming_fact_upsert(spark, tables_dir, wh, checkpoint=wh.path("_stream_checkpoint"),
-                                     file_glob="quotes_staged.parquet").select(*FACT_COLUMNS)
+    source = t.stream_path(tables_dir, "quotes_staged")
+    return inc.streaming_fact_upsert(spark, source, wh, checkpoint=wh.path("_stream_checkpoint")).select(*FACT_COLUMNS)
 

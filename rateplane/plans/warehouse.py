@@ -1,9 +1,10 @@
 """Warehouse storage: staging, fact and dimension tables under one root folder.
 
-* ``staging/`` and ``fact/`` are Parquet partitioned by business date.  A load
-  rewrites only the dates it touches (dynamic partition overwrite), and each
-  date's new content is checkpointed first, so a table is never read and
-  overwritten by the same job.
+* ``staging/`` and ``fact/`` hold a folder for each load, partitioned by business
+  date, with only the dates that the load touched.  A small list under
+  ``staging_dates/`` and ``fact_dates/`` says which load holds each date's
+  content.  Writing a new list (``_SUCCESS``) puts all dates of a load into
+  effect at once; until then, and if a write fails, readers see the old rows.
 * ``dimension/vNNNNNNNN/`` holds complete snapshots of the SCD2 dimension.
   A merge writes a new snapshot and readers take the newest one whose write
   committed (``_SUCCESS``), so a merge takes effect whole or not at all.
@@ -16,9 +17,8 @@ file system (HDFS, object stores) as well as a local folder.
 
 import logging
 import uuid
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateplane.schemas import (
@@ -26,8 +26,7 @@ from rateplane.schemas import (
 )
 
 _PARTITION = "data_fechamento"
-# Touched dates listed in a partition filter at most; more go through a join.
-MAX_LISTED_DATES = 10_000
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 log = logging.getLogger("rateplane")
 
 
@@ -65,22 +64,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-@contextmanager
-def materialized(df: DataFrame):
-    """``materialize`` for the span of a block; the files are removed after it.
-
-    Only the folder this call created is removed, once the block is done.
-    """
-    spark = df.sparkSession
-    path = f"{shared_folder(spark)}/materialized/{uuid.uuid4().hex}"
-    df.write.mode("overwrite").parquet(path)
-    try:
-        yield spark.read.schema(df.schema).parquet(path)
-    finally:
-        p, fs = _jpath(spark, path)
-        fs.delete(p, True)
-
-
 def _jpath(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -118,17 +101,17 @@ class Warehouse:
     # -- creation -------------------------------------------------------
     def create_staging_table(self) -> None:
         """Creates the empty date-partitioned staging table if it is absent."""
-        if self._current("staging") is None and not path_exists(self.spark, self.path("staging")):
-            self._write_partitioned(self.spark.createDataFrame([], STAGING_SCHEMA), "staging", mode="overwrite")
+        if self.version("staging") is None:
+            self._commit("staging", 0, {})
 
     def create_fact_table(self) -> None:
         """Creates the empty date-partitioned fact table if it is absent."""
-        if self._current("fact") is None and not path_exists(self.spark, self.path("fact")):
-            self._write_partitioned(self.spark.createDataFrame([], FACT_SCHEMA), "fact", mode="overwrite")
+        if self.version("fact") is None:
+            self._commit("fact", 0, {})
 
     def create_dimension_table(self) -> None:
         """Writes an empty first dimension snapshot if there is none."""
-        if self._current("dimension") is None and self.dimension_version() is None:
+        if "dimension" not in self._adopted and self.dimension_version() is None:
             self.write_dimension(self.spark.createDataFrame([], DIM_SCHEMA))
 
     def create_tables(self) -> "Warehouse":
@@ -142,57 +125,76 @@ class Warehouse:
               dim: DataFrame | None = None) -> "Warehouse":
         """Starts from existing tables without copying them.
 
-        An adopted table is read where it is until this warehouse first writes
-        it; that write stores the adopted rows of the dates it does not touch
-        together with its new dates, so no separate copy is ever made.
+        An adopted table is read where it is, except for the dates that this
+        warehouse has written; an adopted dimension until the first snapshot.
         """
         for name, df in (("staging", staging), ("fact", fact), ("dimension", dim)):
             if df is not None:
                 self._adopted[name] = df
         return self
 
-    def _current(self, table: str) -> DataFrame | None:
-        df = self._adopted.get(table)
-        if df is None:
-            return None
-        written = (self.dimension_version() is not None if table == "dimension"
-                   else path_exists(self.spark, self.path(table)))
-        if written:
-            del self._adopted[table]
-            return None
-        return df
-
     def import_tables(self, staging: DataFrame, fact: DataFrame, dim: DataFrame) -> "Warehouse":
         """Loads existing tables into an empty warehouse (a one-time migration)."""
-        self._write_partitioned(staging.select(*STAGING_COLUMNS), "staging", mode="overwrite")
-        self._write_partitioned(fact.select(*FACT_COLUMNS), "fact", mode="overwrite")
+        self.overwrite_dates(staging.select(*STAGING_COLUMNS), "staging")
+        self.overwrite_dates(fact.select(*FACT_COLUMNS), "fact")
         self.write_dimension(dim.select(*DIM_COLUMNS))
         return self
 
     # -- reading --------------------------------------------------------
-    def staging(self) -> DataFrame:
-        adopted = self._current("staging")
-        if adopted is not None:
-            return adopted.select(*STAGING_COLUMNS)
-        return self.spark.read.schema(STAGING_SCHEMA).parquet(self.path("staging")).select(*STAGING_COLUMNS)
-
-    def fact(self) -> DataFrame:
-        adopted = self._current("fact")
-        if adopted is not None:
-            return adopted.select(*FACT_COLUMNS)
-        return self.spark.read.schema(FACT_SCHEMA).parquet(self.path("fact")).select(*FACT_COLUMNS)
+    def _committed(self, folder: str) -> int | None:
+        """The newest version under a folder whose write committed."""
+        done = [int(name[1:]) for name in list_folders(self.spark, self.path(folder))
+                if name.startswith("v") and path_exists(self.spark, f"{self.path(folder)}/{name}/_SUCCESS")]
+        return max(done, default=None)
+
+    def version(self, table: str) -> int | None:
+        """The newest version of the staging or fact table, None before it is created."""
+        return self._committed(f"{table}_dates")
+
+    def _loads_by_date(self, table: str, version: int | None) -> dict:
+        """Which load holds each date, one entry for each business day."""
+        if version is None:
+            return {}
+        schema = f"{_PARTITION} date, load int"
+        rows = self.spark.read.schema(schema).parquet(f"{self.path(table)}_dates/v{version:08d}").collect()
+        return {day: load for day, load in rows}
+
+    def _commit(self, table: str, version: int, loads: dict) -> None:
+        rows = self.spark.createDataFrame(list(loads.items()), f"{_PARTITION} date, load int")
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{self.path(table)}_dates/v{version:08d}")
+
+    def _read(self, table: str, schema, columns: list, version: int | None) -> DataFrame:
+        loads = self._loads_by_date(table, self.version(table) if version is None else version)
+        parts = []
+        if loads:
+            folders = [f"{self.path(table)}/load={load}/{_PARTITION}={_NO_DATE if day is None else day}"
+                       for day, load in loads.items()]
+            reader = self.spark.read.schema(schema).option("basePath", self.path(table))
+            parts.append(reader.parquet(*folders).select(*columns))
+        if table in self._adopted:
+            rows, days = self._adopted[table].select(*columns), [d for d in loads if d is not None]
+            if days:
+                rows = rows.where(F.col(_PARTITION).isNull() | ~F.col(_PARTITION).isin(days))
+            parts.append(rows.where(F.col(_PARTITION).isNotNull()) if None in loads else rows)
+        if not parts:
+            return self.spark.createDataFrame([], schema).select(*columns)
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def staging(self, version: int | None = None) -> DataFrame:
+        """The staging table, by default as it is now."""
+        return self._read("staging", STAGING_SCHEMA, STAGING_COLUMNS, version)
+
+    def fact(self, version: int | None = None) -> DataFrame:
+        """The fact table, by default as it is now."""
+        return self._read("fact", FACT_SCHEMA, FACT_COLUMNS, version)
 
     def dimension_version(self) -> int | None:
-        done = [int(name[1:]) for name in list_folders(self.spark, self.path("dimension"))
-                if name.startswith("v") and path_exists(
-                    self.spark, f"{self.path('dimension')}/{name}/_SUCCESS")]
-        return max(done) if done else None
+        return self._committed("dimension")
 
     def dimension(self) -> DataFrame:
-        adopted = self._current("dimension")
-        if adopted is not None:
-            return adopted.select(*DIM_COLUMNS)
         version = self.dimension_version()
+        if version is None and "dimension" in self._adopted:
+            return self._adopted["dimension"].select(*DIM_COLUMNS)
         if version is None:
             return self.spark.createDataFrame([], DIM_SCHEMA)
         path = f"{self.path('dimension')}/v{version:08d}"
@@ -207,15 +209,6 @@ class Warehouse:
         return reader.parquet(self.path(table))
 
     # -- writing --------------------------------------------------------
-    def _write_partitioned(self, df: DataFrame, table: str, mode: str) -> None:
-        # Rebalance by date: rows of a date go to the same writer where they fit,
-        # and adaptive execution splits a date that holds too much for one task.
-        (df.hint("rebalance", _PARTITION)
-           .write.mode(mode)
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy(_PARTITION)
-           .parquet(self.path(table)))
-
     def seq_high_water(self) -> int:
         """The greatest staging seq ever written (0 for an empty staging).
 
@@ -236,41 +229,38 @@ class Warehouse:
     def only_dates(self, rows: DataFrame, dates_from: DataFrame) -> tuple[DataFrame, bool]:
         """``rows`` restricted to the business dates present in ``dates_from``.
 
-        Up to ``MAX_LISTED_DATES`` dates are fetched (a bounded list) and
-        applied as a partition filter; beyond that a semi join does the work.
+        The first and last date prune partitions and a semi join does the rest.
         Returns (restricted rows, whether any date is present).
         """
-        distinct = dates_from.select(_PARTITION).distinct()
-        dates = [r[0] for r in distinct.limit(MAX_LISTED_DATES + 1).collect()]
-        if len(dates) <= MAX_LISTED_DATES:
-            return rows.where(F.col(_PARTITION).isin(dates)), bool(dates)
-        return rows.join(distinct, _PARTITION, "left_semi"), True
+        dates = dates_from.select(_PARTITION).distinct()
+        first, last = dates.agg(F.min(_PARTITION), F.max(_PARTITION)).first()
+        if first is None:
+            return rows.limit(0), False
+        near = rows.where(F.col(_PARTITION).between(first, last))
+        return near.join(dates, _PARTITION, "left_semi"), True
 
     def overwrite_dates(self, df: DataFrame, table: str, check=None) -> dict:
         """Replaces the date partitions present in ``df``; other dates stay.
 
         ``df`` must hold the complete new content of each of its dates.  It is
-        materialised first, so the write never reads the partitions it
-        replaces; ``check(rows)`` may reject the rows before anything changes.
+        written once, to a folder of its own; ``check(rows)`` may reject the rows
+        before they take effect.
         """
-        counted = Observation(f"{table}_rows")
-        metrics = [F.count(F.lit(1)).alias("rows")]
-        if "seq" in df.columns:
-            metrics.append(F.max("seq").alias("max_seq"))
-        with materialized(df.observe(counted, *metrics)) as stable:
-            stats = counted.get
-            log.info("%s: rewriting %d rows in the dates they cover", table, stats["rows"])
-            if check is not None:
-                check(stable)
-            adopted = self._current(table)
-            if adopted is not None:
-                # First write of an adopted table: untouched dates come along.
-                dates = stable.select(_PARTITION).distinct()
-                kept = adopted.select(*stable.columns).join(dates, _PARTITION, "left_anti")
-                self._write_partitioned(kept.unionByName(stable), table, mode="overwrite")
-                del self._adopted[table]
-            else:
-                self._write_partitioned(stable, table, mode="overwrite")
+        before = self.version(table)
+        version = 0 if before is None else before + 1
+        path = f"{self.path(table)}/load={version}"
+        # Rebalance by date: rows of a date go to the same writer where they fit,
+        # and adaptive execution splits a date that holds too much for one task.
+        (df.hint("rebalance", _PARTITION)
+           .write.mode("overwrite").partitionBy(_PARTITION).parquet(path))
+        written = self.spark.read.schema(df.schema).parquet(path)
+        if check is not None:
+            check(written)
+        seq = F.max("seq") if "seq" in df.columns else F.lit(None)
+        days = written.groupBy(_PARTITION).agg(F.count("*"), seq).collect()  # one row a business day
+        self._commit(table, version, self._loads_by_date(table, before) | {day: version for day, _, _ in days})
+        stats = {"rows": sum(n for _, n, _ in days), "max_seq": max((s for _, _, s in days if s is not None), default=None)}
+        log.info("%s: wrote %d rows of %d dates", table, stats["rows"], len(days))
         return stats
 
     def write_dimension(self, dim: DataFrame) -> int:

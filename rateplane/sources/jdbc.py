@@ -15,21 +15,17 @@ def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str |
     The bounds are asked of the database itself (one small MIN/MAX query), so
     the split follows the data.
     """
-    props = dict(properties or {})
-    reader = spark.read.format("jdbc").option("url", url).options(**props)
+    def reader(**options: str):
+        # A new one each time: Spark refuses a reader that holds both query and dbtable.
+        return spark.read.format("jdbc").options(url=url, **(properties or {}), **options)
+
     if partition_column is None:
-        return reader.option("dbtable", table).load()
-    bounds = (reader.option("query", f"SELECT MIN({partition_column}) AS lo, "
-                                     f"MAX({partition_column}) AS hi FROM {table}")
-                    .load().first())
+        return reader(dbtable=table).load()
+    bounds = reader(query=f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}").load().first()
     if bounds is None or bounds[0] is None:
-        return reader.option("dbtable", table).load()
-    return (reader.option("dbtable", table)
-                  .option("partitionColumn", partition_column)
-                  .option("lowerBound", str(bounds[0]))
-                  .option("upperBound", str(bounds[1]))
-                  .option("numPartitions", str(num_partitions))
-                  .load())
+        return reader(dbtable=table).load()
+    return reader(dbtable=table, partitionColumn=partition_column, lowerBound=str(bounds[0]),
+                  upperBound=str(bounds[1]), numPartitions=str(num_partitions)).load()
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 10_000,

@@ -55,15 +55,16 @@ def read_landed_files(spark: SparkSession, source: str, max_files_per_trigger: i
 
 
 def remember_fact_base(wh: Warehouse) -> DataFrame:
-    """Saves the fact as it is when the stream starts (once), and returns it.
+    """The fact as it was when the stream first started.
 
     Every micro-batch recomputes the days it touches as this base overlaid
     with the latest staging rows, so the final fact does not depend on how the
-    files were split into micro-batches.
+    files were split into micro-batches.  Written dates are never changed in
+    place, so it is enough to remember the version of the table.
     """
     if not path_exists(wh.spark, wh.path(_FACT_BASE)):
-        wh.fact().write.mode("overwrite").partitionBy("data_fechamento").parquet(wh.path(_FACT_BASE))
-    return wh.spark.read.parquet(wh.path(_FACT_BASE)).select(*FACT_COLUMNS)
+        wh.spark.createDataFrame([(wh.version("fact"),)], "version int").write.parquet(wh.path(_FACT_BASE))
+    return wh.fact(wh.spark.read.parquet(wh.path(_FACT_BASE)).first()[0])
 
 
 class FeedFileBatches:
@@ -218,7 +219,7 @@ def streaming_fact_upsert(spark: SparkSession, source: str, wh: Warehouse, check
             if latest.isEmpty():
                 return
             dates = latest.select("data_fechamento").distinct()
-            current = wh.fact().join(dates, "data_fechamento", "left_semi")
+            current, _ = wh.only_dates(wh.fact(), dates)
             seqs = (spark.read.parquet(seqs_path) if path_exists(spark, seqs_path)
                     else spark.createDataFrame([], "feed string, data_fechamento date, moeda_codigo int, seq bigint"))
             known = seqs.join(dates, "data_fechamento", "left_semi")

@@ -11,6 +11,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """A path from which a table streams whether it is one file or a folder of part files.
+
+    A stream takes folders or patterns but not a plain file, so this is a pattern that only the table matches.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
