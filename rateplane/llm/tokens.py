@@ -18,7 +18,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 #: Parts kept in a process (about 200 bytes each); then the table starts anew.
-KEPT_PARTS = 1_000_000
+KEPT_PARTS = 300_000
 
 #: Longer parts are encoded but not kept.
 LONG_PART = 40
