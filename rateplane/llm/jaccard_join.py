@@ -125,30 +125,54 @@ def similar(sets: list[np.ndarray], visitors: np.ndarray, members: np.ndarray, l
     return links
 
 
-def visits(sketches: DataFrame, block: int = BLOCK) -> DataFrame:
-    """(doc_id, own, visited): the blocks in which each set may find a partner, and the one it is kept in."""
-    n = max(1, -(-sketches.count() // block))
-    bounds = sketches.agg(F.percentile_approx("place", [i / n for i in range(1, n)], 100 * n)).first()[0] if n > 1 else []
+def in_blocks(places: DataFrame, block: int, first: int = 0) -> DataFrame:
+    """doc_id and own: documents in order of place, about ``block`` to a block, numbered from ``first`` on."""
+    n = max(1, -(-places.count() // block))
+    bounds = places.agg(F.percentile_approx("place", [i / n for i in range(1, n)], 100 * n)).first()[0] if n > 1 else []
     bounds = np.array(sorted(set(bounds or [])), dtype=np.int64)
 
     @F.pandas_udf("int")
     def block_of(place: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(bounds, place.to_numpy(), side="left").astype("int32"))
+        return pd.Series((np.searchsorted(bounds, place.to_numpy(), side="left") + first).astype("int32"))
+
+    return places.select("doc_id", block_of("place").alias("own"))
+
+
+def sharing(rows: DataFrame) -> DataFrame:
+    """(doc_id, own, visited) of blocks with enough of a set's shingles, from (doc_id, own, least, blocks) a shingle."""
+    counted = rows.select("doc_id", "own", "least", F.explode("blocks").alias("visited")).groupBy("doc_id", "own", "visited")
+    return counted.agg(F.count("*").alias("n"), F.first("least").alias("least")).filter("n >= least").select("doc_id", "own", "visited")
+
 
-    rows = sketches.select("doc_id", "need", block_of("place").alias("own"), F.explode("firsts").alias("shingle"))
-    shared = materialize(rows.withColumn("n", F.count("*").over(Window.partitionBy("shingle"))).filter("n > 1").drop("n"))
+def visits(sketches: DataFrame, block: int = BLOCK) -> DataFrame:
+    """(doc_id, own, visited): the blocks in which each set may find a partner, and the one it is kept in.
+
+    Shingles found in many blocks, as those of a line that many texts hold, would send sets everywhere. A set with
+    fewer of them than it must share finds all partners by its other shingles. The rest, mostly made of common
+    shingles, are found by those sets, and find each other in blocks of their own, ordered by common shingle.
+    """
+    placed = in_blocks(sketches, block)
+    rows = sketches.select("doc_id", "need", F.explode("firsts").alias("shingle"))
+    shared = rows.withColumn("n", F.count("*").over(Window.partitionBy("shingle"))).filter("n > 1").drop("n")
+    # Too few shared shingles rule out every partner.
+    shared = shared.withColumn("n", F.count("*").over(Window.partitionBy("doc_id"))).filter("n >= need").drop("n")
+    shared = materialize(shared.join(placed, "doc_id"))
     found = shared.groupBy("shingle").agg(F.collect_set("own").alias("blocks"))
-    met = shared.join(found, "shingle").withColumn("common", (F.size("blocks") > COMMON_BLOCKS).cast("int"))
-    met = materialize(met.select("doc_id", "own", "need", "blocks", "common"))
-    # A set with fewer common shingles than it must share can tell its partners by the others.
-    common = met.groupBy("doc_id").agg(F.sum("common").alias("n_common"), F.count("*").alias("n")).filter("n >= 1")
-    chosen = met.join(common, "doc_id").filter("n >= need").filter("common = 0 or n_common >= need")
-    least = F.when(F.col("n_common") < F.col("need"), F.col("need") - F.col("n_common")).otherwise(F.col("need"))
-    return (
-        chosen.select("doc_id", "own", least.alias("least"), F.explode("blocks").alias("visited"))
-        .groupBy("doc_id", "own", "visited").agg(F.count("*").alias("n"), F.first("least").alias("least"))
-        .filter("n >= least").select("doc_id", "own", "visited")
-    )
+    common = F.size("blocks") > COMMON_BLOCKS
+    met = shared.join(found, "shingle").withColumn("n_common", F.count(F.when(common, 1)).over(Window.partitionBy("doc_id")))
+    met = materialize(met.withColumn("common", common).withColumn("blocks", F.when(~common, F.col("blocks"))))
+    rare = met.filter("n_common < need and not common").withColumn("least", F.col("need") - F.col("n_common"))
+
+    plain = met.filter("n_common >= need").select("doc_id", "need", "shingle", "common", F.col("own").alias("kept"))
+    spread = F.shiftrightunsigned(F.xxhash64("doc_id"), 40)
+    places = plain.filter("common").groupBy("doc_id").agg(F.min("shingle").alias("place"))
+    places = materialize(places.withColumn("place", F.shiftleft(F.shiftright("place", 24), 24) + spread))
+    own = in_blocks(places, block, first=placed.agg(F.coalesce(F.max("own"), F.lit(0)) + 1).first()[0])
+    plain = materialize(plain.join(own, "doc_id"))
+    among = plain.groupBy("shingle").agg(F.collect_set("own").alias("blocks"))
+    often = plain.join(among, "shingle").withColumn("least", F.col("need"))
+    kept = plain.select("doc_id", F.col("kept").alias("own"), F.col("kept").alias("visited")).distinct()
+    return sharing(rare).unionByName(sharing(often)).unionByName(kept)
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, least: int = LEAST) -> DataFrame:
