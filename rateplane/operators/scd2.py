@@ -211,7 +211,8 @@ def _versions_from_events(events: DataFrame, order: list) -> DataFrame:
     timeline = kept.withColumn("_next", _next_start(order))
     versions = timeline.select(*CURRENCY_KEY, *TRACKED, "data_inicio",
                                previous_day("_next").alias("data_fim"),
-                               F.col("_next").isNull().alias("registro_ativo"), *order)
+                               F.col("_next").isNull().alias("registro_ativo"),
+                               *[c for c in order if c != "data_inicio"])
     numbered = number_in_order(versions, [*order, *CURRENCY_KEY], "moeda_id")
     return numbered.select(*DIM_COLUMNS)
 
