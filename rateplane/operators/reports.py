@@ -286,22 +286,21 @@ def as_of_conversion(requests: DataFrame, fact: DataFrame) -> DataFrame:
     """Each requested amount converted at the latest sell rate on or before its date.
 
     The as-of lookup becomes an equi-join: every rate is spread over the days
-    until the currency's next rate, and a request after the last rate looks up
-    the last rate's day.  A currency with very many requests is then spread over
-    many join keys (one per day) instead of one window group.
+    until the currency's next rate, the last one up to the last day of all
+    rates, and later requests look up that day.  A currency with very many
+    requests is then spread over many join keys, one per day.
     """
     rates = fact.where(F.col("taxa_venda").isNotNull()).select(
         *CURRENCY_KEY, "data_fechamento", "taxa_venda")
     nxt = F.lead("data_fechamento").over(_by_currency_dates())
     timeline = rates.withColumn("_next", nxt)
-    end = F.coalesce(F.date_sub("_next", 1), F.col("data_fechamento"))
+    last_day = rates.select(F.max("data_fechamento")).scalar()
+    end = F.coalesce(F.date_sub("_next", 1), last_day)
     spread = _calendar_rows(timeline, F.col("data_fechamento"), end, "_day").select(
         *CURRENCY_KEY, "_day", F.col("data_fechamento").alias("rate_date"),
         F.col("taxa_venda").alias("rate"))
-    last = rates.groupBy(*CURRENCY_KEY).agg(F.max("data_fechamento").alias("_last"))
-    req = requests.join(last, CURRENCY_KEY, "left").withColumn(
-        "_day", F.least(F.col("as_of"), F.col("_last")))
-    j = req.join(spread, [*CURRENCY_KEY, "_day"], "left")
+    day = F.when(F.col("as_of").isNotNull(), F.least(F.col("as_of"), last_day))
+    j = requests.withColumn("_day", day).join(spread, [*CURRENCY_KEY, "_day"], "left")
     local = F.round(F.col("amount") * F.col("rate"), 2).cast("decimal(38,2)")
     return j.select("request_id", "rate_date", F.col("rate").cast("decimal(15,6)"),
                     local.alias("local_amount"))

@@ -102,11 +102,9 @@ def replace_day(staging: DataFrame, annotated: DataFrame) -> DataFrame:
     return ReplaceDay(staging, annotated).result
 
 
-def bulk_append(staging: DataFrame, annotated: DataFrame) -> DataFrame:
-    """Every good line of every accepted file appended as it is, duplicates kept."""
-    accepted = annotated.where(F.col("accepted"))
-    new = new_staging_rows(accepted, max_seq(staging))
-    return _as_staging(staging).unionByName(_as_staging(new))
+def appended_rows(staging: DataFrame, annotated: DataFrame) -> DataFrame:
+    """Every good line of every accepted file as a new staging row, duplicates kept."""
+    return _as_staging(new_staging_rows(annotated.where(F.col("accepted")), max_seq(staging)))
 
 
 def staging_day_scan(staging: DataFrame, ds) -> DataFrame:

@@ -8,6 +8,7 @@ read back from storage.
 """
 
 import datetime as dt
+import logging
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -22,13 +23,15 @@ from rateplane.operators import scd2
 from rateplane.operators import staging as staging_ops
 from rateplane.operators import transforms
 from rateplane.plans import loads
-from rateplane.plans.warehouse import Warehouse, materialize
-from rateplane.schemas import FACT_COLUMNS
+from rateplane.plans.warehouse import Warehouse, intermediates_removed, materialize
+from rateplane.schemas import FACT_COLUMNS, STAGING_COLUMNS
 from rateplane.sources import feed_files as ff
 from rateplane.sources.fetch import fetch_files
 from rateplane.sources.json_records import fact_records_to_json
 from rateplane.streaming import incremental as inc
 
+log = logging.getLogger("rateplane")
+
 
 @contextmanager
 def cached(df: DataFrame):
@@ -77,7 +80,12 @@ def locale_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ff.csv_rejects(t.read_feed_files(spark, tables_dir))
+    """Rejected files and why; their raw bytes are kept in a ``rejected_files`` table for inspection."""
+    wh = Warehouse.fresh(spark, "csv_rejects")
+    rejects = ff.csv_rejects(t.read_feed_files(spark, tables_dir), keep_body=True)
+    wh.append(rejects, "rejected_files")
+    log.info("rejected files are kept in %s", wh.path("rejected_files"))
+    return wh.side_table("rejected_files", rejects.schema).drop("fetched_at", "body")
 
 
 def _good_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,6 +158,7 @@ def staging_day_scan(spark: SparkSession, tables_dir: str, ds: dt.date | None =
     return staging_ops.staging_day_scan(staging, day)
 
 
+@intermediates_removed()
 def replace_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest accepted file per feed day replaces that day; written to a new warehouse."""
     wh = _warehouse(spark, tables_dir, "replace_day")
@@ -166,9 +175,11 @@ def replace_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bulk_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Appends every parsed line; the result is materialised so files are parsed once."""
+    """Appends every parsed line to staging; only the new rows are written."""
+    staging = t.read_staging(spark, tables_dir)
     with cached(ff.annotate_files(t.read_feed_files(spark, tables_dir))) as annotated:
-        return materialize(staging_ops.bulk_append(t.read_staging(spark, tables_dir), annotated))
+        new = materialize(staging_ops.appended_rows(staging, annotated))
+    return staging.select(*STAGING_COLUMNS).unionByName(new)
 
 
 # -- fact ---------------------------------------------------------------------
@@ -210,11 +221,12 @@ def attributes_changed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scd2.attributes_changed(t.read_dimension(spark, tables_dir), t.read_staging(spark, tables_dir))
 
 
+@intermediates_removed()
 def scd2_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merges all of staging into the dimension and writes the new snapshot."""
     wh = Warehouse.fresh(spark, "scd2_merge")
     dim = t.read_dimension(spark, tables_dir)
-    plan = scd2.MergePlan(dim, scd2.dimension_batch(t.read_staging(spark, tables_dir)))
+    plan = scd2.MergePlan(dim, materialize(scd2.dimension_batch(t.read_staging(spark, tables_dir))))
     wh.append(plan.skipped, "skipped_dimension_rows")
     wh.write_dimension(plan.merged())
     return wh.dimension()
@@ -232,12 +244,20 @@ def assign_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scd2.assign_surrogate_keys(t.read_dimension(spark, tables_dir), t.read_staging(spark, tables_dir))
 
 
+@intermediates_removed()
 def currency_key_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of all staging currencies after the merge; an ``unresolved_currencies`` table lists those without one."""
     staging = t.read_staging(spark, tables_dir)
+    wh = Warehouse.fresh(spark, "currency_key_map")
     merged = materialize(scd2.scd2_merge(t.read_dimension(spark, tables_dir), staging))
-    return scd2.currency_key_map(merged, staging)
+    wh.append(scd2.currency_key_map(merged, staging), "currency_ids")
+    ids = wh.side_table("currency_ids")
+    wh.append(ids.where(F.col("moeda_id").isNull()).drop("moeda_id"), "unresolved_currencies")
+    log.info("currencies without an id are listed in %s", wh.path("unresolved_currencies"))
+    return ids
 
 
+@intermediates_removed()
 def dimension_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuilds the dimension from staging history as a new snapshot."""
     wh = Warehouse.fresh(spark, "dimension_rebuild")

@@ -17,7 +17,7 @@ from rateplane.operators.fact import fact_upsert
 from rateplane.operators.scd2 import MergePlan, dimension_batch
 from rateplane.operators.staging import StagingLoad
 from rateplane.operators.transforms import drop_invalid_keys
-from rateplane.plans.warehouse import Warehouse, materialize
+from rateplane.plans.warehouse import Warehouse, intermediates_removed, materialize
 from rateplane.schemas import FACT_KEY
 from rateplane.sources.feed_files import annotate_files, rejected_files
 
@@ -85,6 +85,7 @@ def load_files_into_staging(wh: Warehouse, files: DataFrame, start_seq: int | No
         parsed.unpersist()
 
 
+@intermediates_removed()
 def load_staging_into_warehouse(wh: Warehouse, rows: DataFrame, effective_date: dt.date | None = None,
                                 fact_base: DataFrame | None = None) -> None:
     """SCD2-merges the dimension and upserts the fact from staging ``rows``.
@@ -110,7 +111,8 @@ def _apply_rows(wh: Warehouse, batch_rows: DataFrame, effective_date, fact_base)
         dim_batch = (dim_batch.groupBy("feed", "moeda_codigo").agg(last.alias("r"))
                               .select("feed", "moeda_codigo", "r.*")
                               .withColumn(_DATE, F.lit(effective_date).cast("date")))
-    plan = MergePlan(wh.dimension(), dim_batch)
+    # The merge uses this small batch several times.
+    plan = MergePlan(wh.dimension(), materialize(dim_batch))
     wh.append(plan.skipped.withColumn("reported_at", F.current_timestamp()), "skipped_dimension_rows")
     wh.write_dimension(plan.merged())
 
@@ -141,6 +143,7 @@ def staging_days(wh: Warehouse, days: DataFrame) -> DataFrame:
     return current.join(days.select("feed", _DATE), ["feed", _DATE], "left_semi")
 
 
+@intermediates_removed()
 def staging_load(wh: Warehouse, files: DataFrame) -> DataFrame:
     """Loads every landed file into staging; returns the staging table."""
     load_files_into_staging(wh, files)
@@ -153,6 +156,7 @@ def warehouse_load(wh: Warehouse) -> DataFrame:
     return wh.fact()
 
 
+@intermediates_removed()
 def backfill_load(wh: Warehouse, files: DataFrame) -> DataFrame:
     """Loads every landed day into staging, then all staging into the warehouse."""
     load_files_into_staging(wh, files)
@@ -160,6 +164,7 @@ def backfill_load(wh: Warehouse, files: DataFrame) -> DataFrame:
     return wh.fact()
 
 
+@intermediates_removed()
 def daily_load(wh: Warehouse, files: DataFrame, ds: dt.date,
                effective_date: dt.date | None = None) -> DataFrame:
     """The scheduled run for business day ``ds`` across all feeds.

@@ -17,6 +17,9 @@ file system (HDFS, object stores) as well as a local folder.
 
 import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +31,7 @@ from rateplane.schemas import (
 _PARTITION = "data_fechamento"
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 log = logging.getLogger("rateplane")
+_intermediates: ContextVar[list | None] = ContextVar("intermediates", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,10 +64,30 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/materialized/{uuid.uuid4().hex}"
-    df.write.mode("overwrite").parquet(path)
+    made = _intermediates.get()
+    if made is not None:
+        made.append((spark, path))
+    df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def intermediates_removed() -> Iterator[None]:
+    """Removes what ``materialize`` writes within the block, or the decorated function, at its end.
+
+    Whatever is computed from those files must be written before that.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    token = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for spark, path in made:
+            p, fs = _jpath(spark, path)
+            fs.delete(p, True)
+
+
 def _jpath(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -89,6 +113,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._adopted: dict[str, DataFrame] = {}
+        # Versions never change once committed, so the files of each are listed only once.
+        self._versions: dict[tuple[str, int | None], DataFrame] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str) -> "Warehouse":
@@ -131,6 +157,7 @@ class Warehouse:
         for name, df in (("staging", staging), ("fact", fact), ("dimension", dim)):
             if df is not None:
                 self._adopted[name] = df
+        self._versions.clear()
         return self
 
     def import_tables(self, staging: DataFrame, fact: DataFrame, dim: DataFrame) -> "Warehouse":
@@ -164,7 +191,13 @@ class Warehouse:
         rows.coalesce(1).write.mode("overwrite").parquet(f"{self.path(table)}_dates/v{version:08d}")
 
     def _read(self, table: str, schema, columns: list, version: int | None) -> DataFrame:
-        loads = self._loads_by_date(table, self.version(table) if version is None else version)
+        version = self.version(table) if version is None else version
+        if (table, version) not in self._versions:
+            self._versions[table, version] = self._open(table, schema, columns, version)
+        return self._versions[table, version]
+
+    def _open(self, table: str, schema, columns: list, version: int | None) -> DataFrame:
+        loads = self._loads_by_date(table, version)
         parts = []
         if loads:
             folders = [f"{self.path(table)}/load={load}/{_PARTITION}={_NO_DATE if day is None else day}"

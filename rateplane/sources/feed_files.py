@@ -97,8 +97,8 @@ def locale_csv_scan(files: DataFrame) -> DataFrame:
     return parsed_lines(annotate_files(files))
 
 
-def csv_rejects(files: DataFrame) -> DataFrame:
-    return rejected_files(annotate_files(files))
+def csv_rejects(files: DataFrame, keep_body: bool = False) -> DataFrame:
+    return rejected_files(annotate_files(files), keep_body)
 
 
 def stamp_lines(lines: DataFrame) -> DataFrame:

@@ -19,6 +19,9 @@ from pyspark.sql import types as T
 # Seconds to wait for one daily file.
 DEFAULT_TIMEOUT = 10.0
 
+# Downloaded files that a task holds in memory at once.
+FILES_HELD = 16
+
 FETCH_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("feed", T.StringType()),
@@ -58,13 +61,16 @@ def fetch_files(requests: DataFrame, timeout: float = DEFAULT_TIMEOUT, getter=No
 
     def fetch_batches(batches):
         for pdf in batches:
-            out = []
-            for run_id, feed, ds, uri in zip(pdf["run_id"], pdf["feed"], pdf["ds"], pdf["uri"]):
-                status, body, error = get(uri, timeout)
-                out.append((run_id, feed, ds, uri, status, pd.Timestamp(dt.datetime.now(dt.timezone.utc)),
-                            body, error))
-            yield pd.DataFrame(out, columns=FETCH_SCHEMA.fieldNames()).astype(
-                {"http_status": "Int32"})
+            # Bodies are handed on a few at a time, so a task never holds those of a whole batch.
+            for start in range(0, len(pdf), FILES_HELD):
+                some = pdf.iloc[start:start + FILES_HELD]
+                out = []
+                for run_id, feed, ds, uri in zip(some["run_id"], some["feed"], some["ds"], some["uri"]):
+                    status, body, error = get(uri, timeout)
+                    out.append((run_id, feed, ds, uri, status, pd.Timestamp(dt.datetime.now(dt.timezone.utc)),
+                                body, error))
+                yield pd.DataFrame(out, columns=FETCH_SCHEMA.fieldNames()).astype(
+                    {"http_status": "Int32"})
 
     src = requests.select("run_id", "feed", "ds", "uri")
     if partitions:

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from rateplane.operators.fact import latest_per_key
 from rateplane.plans.loads import load_files_into_staging, load_staging_into_warehouse, staging_days
-from rateplane.plans.warehouse import Warehouse, materialize, path_exists
+from rateplane.plans.warehouse import Warehouse, intermediates_removed, materialize, path_exists
 from rateplane.schemas import FACT_COLUMNS, FACT_KEY, FEED_FILES_SCHEMA, STAGING_SCHEMA
 from rateplane.sources.feed_files import annotate_files, parsed_lines
 
@@ -89,6 +89,7 @@ class FeedFileBatches:
             load_staging_into_warehouse(self.wh, self.wh.staging(), fact_base=self.fact_base)
             _touch(self.wh.spark, self.marker)
 
+    @intermediates_removed()
     def __call__(self, fetches: DataFrame, epoch_id: int) -> None:
         wh, spark = self.wh, self.wh.spark
         ledger = wh.side_table(_LEDGER, _LEDGER_SCHEMA)
@@ -213,6 +214,7 @@ def streaming_fact_upsert(spark: SparkSession, source: str, wh: Warehouse, check
     seqs_path = wh.path("fact_seq")
     stream = _file_stream(spark, STAGING_SCHEMA, source, file_glob, max_files_per_trigger)
 
+    @intermediates_removed()
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         latest = latest_per_key(batch).persist()
         try:

@@ -1,12 +1,16 @@
 """Set-based Spark loads against literal row-by-row loops on the given tables."""
 
+import os
 from collections import Counter
 
 import pytest
 
 from rateplane import tables as t
 from rateplane.plans import jobs
-from rateplane.schemas import FACT_COLUMNS, STAGING_COLUMNS
+from rateplane.plans.loads import run_daily
+from rateplane.plans.warehouse import Warehouse
+from rateplane.schemas import DIM_COLUMNS, FACT_COLUMNS, STAGING_COLUMNS
+from rateplane.streaming.incremental import incremental_load
 from tests import brute_force as bf
 
 DATA = ["sf001", "odd"]
@@ -105,3 +109,26 @@ def test_replay_per_run_matches(spark, folder):
     got = rows(jobs.dimension_replay_per_run(spark, folder))
     cols = list(expected[0].keys())
     assert as_counter(got, cols) == as_counter(expected, cols)
+
+
+def test_a_scheduled_day_may_run_twice(spark, tmp_path):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    files = t.read_feed_files(spark, folder)
+    day = jobs.latest_loadable_day(files)
+    staged = bf.staging_load([], [f for f in rows(files) if f["ds"] == day])
+    expected = as_counter(bf.fact_upsert([], [r for r in staged if r["data_fechamento"] == day]), FACT_COLUMNS)
+    versions = []
+    for _ in range(2):
+        got = run_daily(spark, str(tmp_path), f"{folder}/feed_files.parquet", day)
+        assert as_counter(rows(got), FACT_COLUMNS) == expected
+        versions.append(as_counter(rows(Warehouse(spark, str(tmp_path)).dimension()), DIM_COLUMNS))
+    assert versions[0] == versions[1] and versions[0]
+
+
+def test_incremental_load_merges_the_dimension(spark, folder):
+    wh = Warehouse.fresh(spark, "incremental-test").adopt(
+        t.read_staging(spark, folder), t.read_fact(spark, folder), t.read_dimension(spark, folder))
+    incremental_load(spark, t.stream_path(folder, "feed_files"), wh, wh.path("_stream_checkpoint"))
+    staging = bf.staging_load(rows(t.read_staging(spark, folder)), rows(t.read_feed_files(spark, folder)))
+    expected = bf.scd2_merge(rows(t.read_dimension(spark, folder)), staging)
+    assert as_counter(rows(wh.dimension()), DIM_COLUMNS) == as_counter(expected, DIM_COLUMNS)
