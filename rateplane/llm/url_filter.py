@@ -2,11 +2,13 @@
 
 Host rules decide first: the longest rule that fits a url allows or blocks it. Any other url is searched
 for the terms of a weighted vocabulary with one Aho-Corasick automaton. A strict term blocks the url by
-itself; soft terms block it once several different ones occur.
+itself. So does a site term in the host, as it names what the whole site is about; elsewhere it is a soft
+term. Soft terms block a url once several different ones occur.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -19,14 +21,28 @@ from rateplane.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+#: The host of a url, as ``url_host`` has it.
+HOST = re.compile("://([^/?#]*)")
+
+#: By class: adult, gambling, medicines and credit, software and fraud.
 STRICT_TERMS = (
-    "porn", "porno", "pornhub", "xxx", "hentai", "camgirl", "camgirls", "casino", "casinos", "viagra", "cialis",
-    "cheap-pills", "online-pharmacy", "payday-loan", "payday-loans", "warez", "malware", "phishing",
+    "porn", "porno", "pornos", "pornhub", "xxx", "hentai", "camgirl", "camgirls", "milf", "milfs",
+    "casino", "casinos", "sportsbook", "sportsbooks",
+    "viagra", "cialis", "cheap-pill", "cheap-pills", "online-pharmacy", "online-pharmacies", "payday-loan", "payday-loans",
+    "warez", "malware", "phishing",
+)
+#: By class: adult, gambling, software, spam, advertising.
+SITE_TERMS = (
+    "adult", "adults", "dating", "erotic", "erotica", "escort", "escorts", "fetish", "fetishes", "nude", "nudes", "sex", "sexy", "webcams",
+    "bet", "bets", "betting", "bookmaker", "bookmakers", "gamble", "gambling", "jackpot", "jackpots", "lotteries", "lottery", "lotto", "poker", "roulette", "slots",
+    "crack", "cracks", "keygen", "keygens", "torrent", "torrents",
+    "clickbait", "link-farm", "link-farms", "scam", "scams", "spam", "spammer", "spammers", "spams",
+    "ads", "adserver", "adservers", "advert", "adverts", "banner", "banners", "doubleclick", "popunder", "popunders", "popup", "popups",
 )
+#: Words of such sites that others use as well.
 SOFT_TERMS = (
-    "adult", "bet", "betting", "bonus", "cheap", "coupon", "crack", "dating", "download", "escort", "free", "gambling",
-    "jackpot", "keygen", "loan", "loans", "lottery", "nude", "pharmacy", "pills", "poker", "replica", "sex", "sexy",
-    "slots", "torrent", "win",
+    "bonus", "bonuses", "cheap", "coupon", "coupons", "download", "downloads", "free", "loan", "loans", "pharmacies", "pharmacy", "pill", "pills",
+    "replica", "replicas", "sponsored", "win", "wins",
 )
 
 
@@ -73,23 +89,26 @@ def fitting_rule(host: Column, path: Column, rules: Iterable[HostRule]) -> Colum
     return F.coalesce(*found, F.lit(None).cast("string"))
 
 
-def term_counter(strict: tuple[str, ...], soft: tuple[str, ...]):
-    """A function that counts the distinct (strict, soft) terms of a text.
+def term_counter(strict: tuple[str, ...], site: tuple[str, ...], soft: tuple[str, ...]):
+    """A function that counts the distinct (strict, soft) terms of a url; site terms are strict in the host.
 
     A term counts only where no letter or digit touches it, so ``bet`` is not found in ``alphabet``.
     """
     automaton = ahocorasick.Automaton()
-    for kind, terms in ((1, soft), (0, strict)):
+    for kind, terms in (("soft", soft), ("site", site), ("strict", strict)):
         for term in terms:
             automaton.add_word(term.lower(), (kind, term.lower()))
     automaton.make_automaton()
 
-    def count(text: str) -> tuple[int, int]:
+    def count(url: str) -> tuple[int, int]:
+        host = HOST.search(url)
+        first, end = host.span(1) if host else (0, 0)
         found: tuple[set[str], set[str]] = (set(), set())
-        for last, (kind, term) in automaton.iter(text):
+        for last, (kind, term) in automaton.iter(url):
             before, after = last - len(term), last + 1
-            if (before < 0 or not text[before].isalnum()) and (after == len(text) or not text[after].isalnum()):
-                found[kind].add(term)
+            if (before < 0 or not url[before].isalnum()) and (after == len(url) or not url[after].isalnum()):
+                blocks = kind == "strict" or kind == "site" and first <= before + 1 and after <= end
+                found[0 if blocks else 1].add(term)
         return len(found[0]), len(found[1])
 
     return count
@@ -99,21 +118,22 @@ def filter_urls(
     pages: DataFrame,
     rules: Iterable[HostRule] = CRAWL_RULES,
     strict: tuple[str, ...] = STRICT_TERMS,
+    site: tuple[str, ...] = SITE_TERMS,
     soft: tuple[str, ...] = SOFT_TERMS,
     soft_limit: int = 2,
     url: str = "url",
 ) -> DataFrame:
     """Adds host, path, rule, strict_terms, soft_terms and verdict (``allow`` or ``block``) to each row.
 
-    ``soft_limit`` different soft terms block a url. Columns of those names that the input has are
+    ``soft_limit`` different soft terms block a url. Site terms count as strict in the host and as soft elsewhere. Columns of those names that the input has are
     replaced. A null url has an empty host and path, no terms, and is allowed. Repeated rows stay.
-    At least one strict or soft term is needed.
+    At least one term is needed.
     """
     rules = list(rules)
 
     @F.pandas_udf("strict int, soft int")
     def terms(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        count = term_counter(strict, soft)
+        count = term_counter(strict, site, soft)
         for urls in batches:
             yield pd.DataFrame([count(u.lower()) for u in urls.fillna("")], columns=["strict", "soft"], dtype="int32")
 

@@ -83,6 +83,15 @@ def test_url_filter(spark):
     assert (found[0]["host"], found[0]["path"]) == ("a.example.com", "/en/x")
 
 
+def test_unwanted_hosts_without_a_rule_are_blocked(spark):
+    # Made-up hosts.
+    unwanted = ["adult-x.example.net", "m.free-bets.example.org", "spam-farm.example.org", "ads-track.example.net", "cheap-pills.example.org", "BETTING.example.org", "popups.example.net:80"]
+    wanted = ["alphabet.example.org", "free-press.example.org", "download.example.net", "essex.example.org", "uploads.example.net"]
+    rows = spark.createDataFrame([(f"http://{h}/en/1?page=2&ref=x", h in unwanted) for h in unwanted + wanted] + [("http://x.org/?u=http://ads.net", False)], "url string, unwanted boolean")
+    found = url_filter.filter_urls(rows).collect()
+    assert {r["url"] for r in found if (r["verdict"] == "block") != r["unwanted"]} == set()
+
+
 def test_mixing_meets_targets(docs, nothing):
     rows = mixing.mix_sources(docs).collect()
     assert sorted(rows) == sorted(mixing.mix_sources(docs.repartition(5)).collect())
