@@ -3,7 +3,8 @@
 A writer who means ``idiot`` may write ``1d10t``, ``i.d.i.o.t``, ``i d i o t`` or ``idiooot``. This is taken as
 noise in a channel: each such word becomes a lattice in which a digit or sign may stand for letters, a
 separator may be dropped and repeated letters may be one or two. The Viterbi algorithm finds the path that is
-likeliest under a character language model counted over the whole corpus, and the restored word is scored.
+likeliest under a character language model counted over the whole corpus. Where a space or sign was dropped a word may
+end, so ``a m o r o n`` and ``up,1d10t`` are then divided into the likeliest words, and each of them is scored.
 
 Words are scored by a prefix tree learned from labelled documents. Every prefix has an estimate of how often
 documents with it are toxic, drawn towards that of the next shorter one, so an inflected form that
@@ -15,7 +16,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -39,9 +41,16 @@ EDGES = ".,;:?!#%&*\"'()[]{}<>|-_$~"
 #: Words longer than this are not taken for disguised ones.
 LONGEST_DISGUISE = 40
 
+#: Marks where a restored text may be divided into words.
+GAP = "\0"
+
+#: How many equally likely words a known one is taken to be among, and the length of the longest.
+KNOWN_WORDS, LONGEST_KNOWN = 2_000, 20
+
 SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 REPEATED = re.compile(r"([^\W\d_])\1\1")
 DECORATION = re.compile(r"([\W_])\1\1")
+SIGNS = re.compile(r"[\W_]+")
 
 #: Character classes of the language model: the edge of a word, a-z, and the rest by code point.
 CLASSES = 64
@@ -84,31 +93,89 @@ def language_model(counts: np.ndarray) -> np.ndarray:
     return np.log((counts + 0.1) / (counts.sum(axis=2, keepdims=True) + 0.1 * CLASSES))
 
 
-def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest plain word behind a disguised one, by the Viterbi algorithm over its lattice."""
-    paths = {(0, 0): (0.0, "")}  # by the last two classes
+@cache
+def classes_of(letters: str) -> tuple[int, ...]:
+    return tuple(character_classes(letters.replace(GAP, "")).tolist())
+
+
+def restore(word: str, model: np.ndarray, spaced: bool = False) -> str:
+    """The likeliest plain text behind a disguised word, by the Viterbi algorithm over its lattice.
+
+    It has a GAP where a sign was dropped, and between all letters if they were ``spaced`` out. Two equal letters
+    that were spaced out are both meant.
+    """
+    after_each = GAP if spaced else ""
+    paths = {(0, 0): (0.0, None)}  # by the last two classes: score and (path before, letters)
     i = 0
     while i < len(word):
         c, run = word[i], 1
         while i + run < len(word) and word[i + run] == c:
             run += 1
         if c.isalpha():
-            options = [(c, 0.0)] if run == 1 else [(c, -0.5), (c * 2, 0.0 if run == 2 else -0.5)]
+            options = [(c, 0.0 if run == 1 else -0.5)] if run != 2 or not spaced else []
+            if run > 1:
+                options.append((c + after_each + c, 0.0 if run == 2 else -0.5))
         else:
-            options = [(x * n, -1.0) for x in DISGUISES.get(c, "") for n in {1, min(run, 2)}]
+            options = [(after_each.join(x * n), -1.0) for x in DISGUISES.get(c, "") for n in {1, min(run, 2)}]
             if c in SEPARATORS or not options:
-                options.append(("", -1.0))
-        after: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in paths.items():
+                options.append((GAP, -1.0))
+        after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+        for (a, b), (score, path) in paths.items():
             for letters, cost in options:
                 x, y, total = a, b, score + cost
-                for k in character_classes(letters):
+                for k in classes_of(letters):
                     total += model[x, y, k]
-                    x, y = y, int(k)
+                    x, y = y, k
                 if (x, y) not in after or after[x, y][0] < total:
-                    after[x, y] = (total, text + letters)
+                    after[x, y] = (total, (path, letters))
         paths, i = after, i + run
-    return max((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items())[1]
+    _, path = max(((score + model[a, b, 0], path) for (a, b), (score, path) in paths.items()), key=lambda x: x[0])
+    found = []
+    while path:
+        path, letters = path
+        found.append(letters)
+    return after_each.join(reversed(found))
+
+
+def divide(text: str, model: np.ndarray, known: Container[str]) -> list[str]:
+    """The likeliest words of a text that may be divided at each GAP, by the Viterbi algorithm.
+
+    A word is as likely as its letters or, if it starts with a ``known`` one, as any of KNOWN_WORDS and the letters after it.
+    """
+    parts = [p for p in text.split(GAP) if p]
+    if len(parts) < 2:
+        return parts
+    letters = "".join(parts)
+    c = [0, 0, *classes_of.__wrapped__(letters)]
+    # sums[i]: of the letters before i, each after the two before it.
+    sums = np.r_[0.0, np.cumsum(model[c[:-2], c[1:-1], c[2:]])].tolist()
+    ends = np.cumsum([0, *map(len, parts)]).tolist()
+    best: list[tuple[float, int]] = [(0.0, 0)] + [(-math.inf, 0)] * len(parts)
+    for i, start in enumerate(ends[:-1]):
+        first = c[start + 2]
+        second = c[start + 3] if start + 1 < len(letters) else 0
+        head = model[0, 0, first]
+        lengths = [n for n in range(SHORTEST, LONGEST_KNOWN + 1) if start + n <= len(letters) and letters[start : start + n] in known]
+        for j in range(i + 1, len(ends)):
+            end = ends[j]
+            if end - start > LONGEST_DISGUISE and j > i + 1:
+                break
+            if end - start == 1:
+                score = head + model[0, first, 0]
+            else:
+                last = model[c[end], c[end + 1], 0]
+                score = head + model[0, first, second] + sums[end] - sums[start + 2] + last
+                for n in lengths:
+                    if start + n <= end:
+                        score = max(score, -math.log(KNOWN_WORDS) + sums[end] - sums[start + n] + last * (start + n < end))
+            if best[i][0] + score > best[j][0]:
+                best[j] = (best[i][0] + score, i)
+    words, j = [], len(parts)
+    while j:
+        i = best[j][1]
+        words.append(letters[ends[i] : ends[j]])
+        j = i
+    return words[::-1]
 
 
 def is_disguised(word: str) -> bool:
@@ -171,7 +238,8 @@ class Scorer:
 
     def __init__(self, shares: dict[str, float], model: np.ndarray, bound: float = 0.0) -> None:
         self.shares, self.model, self.bound = shares, model, bound
-        self.known: dict[str, float] = {}
+        self.toxic_words = {p[:-1] for p, share in shares.items() if p.endswith(" ") and share > 0.5}
+        self.known: dict[str, tuple[float, ...]] = {}
 
     def word(self, word: str) -> float:
         """Log odds that a text with this plain word is toxic; 0 if they speak against it."""
@@ -180,25 +248,40 @@ class Scorer:
             share = self.shares.get(p, share)
         return max(0.0, math.log(share / (1 - share)))
 
-    def written(self, word: str) -> float:
-        """The same for a word as written, perhaps disguised."""
+    def restored(self, word: str, spaced: bool = False) -> list[str]:
+        """The plain words behind a disguised one, or behind letters that were ``spaced`` out."""
+        return divide(restore(word, self.model, spaced), self.model, self.toxic_words)
+
+    def written(self, word: str) -> tuple[float, ...]:
+        """Log odds of each toxic word in one as written, perhaps disguised, or in a row of single letters."""
+        if " " in word:
+            found = set(self.restored(word.replace(" ", ""), spaced=True)) if any(map(str.isalpha, word)) else set()
+            return tuple(filter(None, map(self.word, found)))
         plain = word.strip(EDGES)
-        found = self.word(plain)
+        whole = {plain}
         for disguised in {plain, word.strip(".,;:?\"'()")}:
             if is_disguised(disguised):
-                found = max(found, self.word(restore(disguised, self.model)))
-        return found
+                whole.update(self.restored(disguised))
+        if not plain.isalnum():
+            for part in filter(None, SIGNS.split(plain)):
+                whole.add(part)
+                if is_disguised(part):
+                    whole.update(self.restored(part))
+        by_stem: dict[str, float] = {}
+        for found in whole:
+            if score := self.word(found):
+                by_stem[found[:SHORTEST]] = max(score, by_stem.get(found[:SHORTEST], 0.0))
+        return tuple(by_stem.values())
 
     def evidence(self, text: str) -> float:
         """Sum of the log odds of the strongest words of a text."""
         text = text.lower()
-        words = set(text.split())
-        words.update(spaced.replace(" ", "") for spaced in SPACED.findall(text))
+        words = {*text.split(), *SPACED.findall(text)}
         if len(self.known) > self.KEPT_WORDS:
             self.known.clear()
         for word in words.difference(self.known):
             self.known[word] = self.written(word)
-        return sum(sorted(filter(None, map(self.known.__getitem__, words)), reverse=True)[:STRONGEST])
+        return sum(sorted((x for word in words for x in self.known[word]), reverse=True)[:STRONGEST])
 
     def score(self, text: str) -> float:
         """From 0 to 1; 0.7 where the evidence reaches the bound."""

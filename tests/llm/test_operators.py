@@ -248,9 +248,24 @@ def test_disguised_words_are_restored(docs):
         c = toxicity.character_classes(f"  {word} ")
         np.add.at(counts, (c[:-2], c[1:-1], c[2:]), 1)
     model = toxicity.language_model(counts)
-    assert [toxicity.restore(w, model) for w in ("1d10t", "s.t.u.p.i.d", "mooor0n", "tr@$h")] == ["idiot", "stupid", "moron", "trash"]
+    assert [toxicity.restore(w, model).replace(toxicity.GAP, "") for w in ("1d10t", "s.t.u.p.i.d", "mooor0n", "tr@$h")] == ["idiot", "stupid", "moron", "trash"]
     assert toxicity.count_characters(docs).sum() > 0
 
 
+def test_insults_are_found_behind_other_words():
+    # Made-up texts; the insults stand for any that labelled documents teach.
+    clean = ["you are such a nice person today", "up and down the road", "the biggest house on the hill", "nothing but a good day for all"]
+    insults = ["idiot", "moron", "worthless"]
+    counts = np.zeros((toxicity.CLASSES,) * 3)
+    for text in clean * 20 + insults:
+        c = toxicity.character_classes(f"  {text} ")
+        np.add.at(counts, (c[:-2], c[1:-1], c[2:]), 1)
+    toxic = [f"{before} {word}" for word in insults for before in ("you", "a", "the", "nice", "road")]
+    scorer = toxicity.Scorer(toxicity.learn([*[(t, 0) for t in clean * 10], *[(t, 1) for t in toxic]]), toxicity.language_model(counts))
+    hidden = ["you are a m o r o n", "s u c h a w o r t h l e s s d a y", "n o t h i n g b u t a n i d i o t a n d a l l t h e h o u s e o n t h e h i l l", "up,idiot", "you/idiot", "<b>idiot</b>", "up,1d10t", "oh...moron"]
+    assert [t for t in hidden if not scorer.evidence(t)] == []
+    assert [t for t in [*clean, " ".join("niceday"), "up,down", "1 2 3 4", "* * *"] if scorer.evidence(t)] == []
+
+
 def test_digest_of_removed_text():
     assert hashlib.sha256(suffix_dedup.cut(b"abcdef", [{"start": 1, "end": 3}])).digest() == hashlib.sha256(b"adef").digest()
