@@ -175,7 +175,24 @@ def visits(sketches: DataFrame, block: int = BLOCK) -> DataFrame:
     return sharing(rare).unionByName(sharing(often)).unionByName(kept)
 
 
-def similar_documents(docs: DataFrame, words: int = WORDS, least: int = LEAST) -> DataFrame:
+def meetings(met: DataFrame, block: int = BLOCK) -> DataFrame:
+    """(visited, part, doc_id, visitor, member): who meets in which task, from the visits.
+
+    Each set visits the blocks it has to and is a member of its own. Where more than a block of sets visit one, as in a
+    large family of near copies, they are dealt out to several parts. All members are in each part, so every visitor
+    still meets every member, and a task holds about two blocks at most.
+    """
+    crowds = met.groupBy("visited").agg(F.ceil(F.count("*") / block).cast("int").alias("parts")).filter("parts > 1")
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    visitors = met.select("doc_id", "visited", F.lit(True).alias("visitor"), (F.col("own") == F.col("visited")).alias("member"))
+    members = met.select("doc_id", F.col("own").alias("visited"), F.lit(False).alias("visitor"), F.lit(True).alias("member")).distinct()
+    both = visitors.unionByName(members).join(F.broadcast(crowds), "visited", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    # A member visits its own block in one part only.
+    dealt = both.filter("visitor").withColumn("part", part).unionByName(both.filter("not visitor").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    return dealt.groupBy("visited", "part", "doc_id").agg(F.max("visitor").alias("visitor"), F.max("member").alias("member"))
+
+
+def similar_documents(docs: DataFrame, words: int = WORDS, least: int = LEAST, block: int = BLOCK) -> DataFrame:
     """One row for each row given: doc_id, n_shingles and component_id.
 
     Reads ``doc_id`` and ``text``; other columns are ignored. Words are separated by white space and A-Z count as
@@ -189,21 +206,18 @@ def similar_documents(docs: DataFrame, words: int = WORDS, least: int = LEAST) -
     classes = materialize(
         sketches.filter("n_shingles > 0").groupBy("mark").agg(F.min("doc_id").alias("first_id"), F.min_by(F.struct("firsts", "need", "place"), "doc_id").alias("of"))
     )
-    met = materialize(visits(classes.select(F.col("first_id").alias("doc_id"), "of.*")))
-    # Each set goes to the blocks it visits and, as a member, to its own.
-    sent = met.select("doc_id", "own", "visited").unionByName(met.select("doc_id", "own", F.col("own").alias("visited"))).distinct()
-    visiting = sent.join(met.withColumn("visitor", F.lit(True)), ["doc_id", "own", "visited"], "left")
+    met = materialize(visits(classes.select(F.col("first_id").alias("doc_id"), "of.*"), block))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("doc_id").reset_index(drop=True)
         column = pa.array(rows["text"], type=pa.large_string(), from_pandas=True)
         sets = [s for _, data, offsets in blocks(column) for s in shingle_sets(data, offsets, words)]
-        visitors = np.flatnonzero(rows["visitor"].fillna(False).astype(bool))
-        links = similar(sets, visitors, np.flatnonzero(rows["own"] == rows["visited"]), least)
+        visitors = np.flatnonzero(rows["visitor"])
+        links = similar(sets, visitors, np.flatnonzero(rows["member"]), least)
         ids = rows["doc_id"].to_numpy()
         return pd.DataFrame({"a": [ids[a] for a, _ in links], "b": [ids[b] for _, b in links]}, dtype="int64")
 
-    links = visiting.join(texts, "doc_id").groupBy("visited").applyInPandas(compare, "a long, b long")
+    links = meetings(met, block).join(texts, "doc_id").groupBy("visited", "part").applyInPandas(compare, "a long, b long")
     groups = connected_components(links).withColumnRenamed("id", "first_id")
     named = classes.select("mark", "first_id").join(groups, "first_id", "left").select("mark", F.coalesce("component_id", "first_id").alias("component_id"))
     return sketches.select("doc_id", "n_shingles", "mark").join(named, "mark", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -216,6 +216,26 @@ def test_jaccard_join_against_all_pairs(docs, nothing):
     assert jaccard_join.similar_documents(nothing).count() == 0
 
 
+def test_a_large_family_is_compared_in_small_tasks(spark):
+    r = random.Random(6)
+    base = [f"w{i}" for i in range(120)]
+    family = [" ".join([*base[:-1], f"end{i}"]) for i in range(300)]
+    others = [" ".join(r.choices(base, k=40)) for _ in range(60)]
+    rows = spark.createDataFrame(list(enumerate(family + others)), "doc_id long, text string")
+    found = dict(jaccard_join.similar_documents(rows, block=8).select("doc_id", "component_id").collect())
+    assert found == {i: 0 if i < 300 else i for i in range(360)}
+
+    # Every set visits every block.
+    visits = [(i, i // 8, b) for i in range(160) for b in range(20)]
+    tasks = defaultdict(lambda: (set(), set()))
+    for m in jaccard_join.meetings(spark.createDataFrame(visits, "doc_id long, own int, visited int"), 8).collect():
+        for kind in (0, 1):
+            if m[("visitor", "member")[kind]]:
+                tasks[m["visited"], m["part"]][kind].add(m["doc_id"])
+    assert {(a, b) for visitors, members in tasks.values() for a in visitors for b in members} == {(a, b) for a in range(160) for b in range(160)}
+    assert max(len(visitors | members) for visitors, members in tasks.values()) < 40
+
+
 def test_quality_keeps_prose(spark, nothing):
     r = random.Random(4)
     syllables = ["the", "ren", "ou", "st", "ing", "an", "ti", "on"]
