@@ -11,6 +11,9 @@ out. Each task sorts the suffixes that start at these anchors into runs, front-c
 prefix it shares with the one before), and a loser tree merges the runs. The tree knows how long a prefix each waiting
 suffix shares with the last one that left, and never compares those bytes again. Suffixes with a common
 anchor leave it side by side, and their windows are then compared byte for byte.
+
+An anchor in a line that very many texts share has too many contexts for one task. Its windows are spread by a hash of
+their bytes instead, so that equal ones still meet.
 """
 
 from __future__ import annotations
@@ -33,6 +36,9 @@ LENGTH, KMER = 100, 32
 #: Longest piece of a text whose windows are hashed at once, and bits for a place in it.
 PIECE, PLACE_BITS = 8_000_000, 24
 
+#: Most differing stretches with a common anchor that are compared in one task.
+CROWD = 4096
+
 #: Bits of the filter that keeps texts without edges from being shuffled; it only saves work.
 FILTER_BITS = 2**22
 
@@ -233,6 +239,27 @@ def edge_repeats(runs: DataFrame, length: int, k: int) -> DataFrame:
     return runs.groupBy("part").applyInPandas(merge, "doc_id long, start long, end long")
 
 
+def crowded_repeats(edges: DataFrame, length: int) -> DataFrame:
+    """(doc_id, start, end) of the repeated windows of ``edges`` (doc_id, text, stretches), spread by anchor and hash."""
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, own in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "stretches")), strict=True):
+                data = np.frombuffer(text.encode(), dtype=np.uint8)
+                hashes = [mix(window_hashes(data[s["start"] : s["last"] + length], length)).view(np.int64) for s in own]
+                sizes = [len(h) for h in hashes]
+                starts = np.concatenate([np.arange(s["start"], s["last"] + 1, dtype=np.int64) for s in own])
+                keys = np.repeat(np.array([s["key"] for s in own], dtype=np.int64), sizes)
+                arrays = [keys, np.concatenate(hashes), np.full(len(starts), doc_id, dtype=np.int64), starts]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], names=["key", "window", "doc_id", "start"])
+
+    windows = materialize(edges.mapInArrow(make, "key long, window long, doc_id long, start long"))
+    place = F.struct("doc_id", "start")
+    first = windows.groupBy("key", "window").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    again = windows.join(first, ["key", "window"]).filter(place > F.col("first"))
+    return again.select("doc_id", "start", (F.col("start") + length).alias("end"))
+
+
 def maybe_in(ids: DataFrame) -> np.ndarray:
     """A bitmap in which every id of a one-column frame has its bit set."""
     places = ids.select(F.pmod(F.xxhash64(ids.columns[0]), F.lit(FILTER_BITS)).alias("bit"))
@@ -243,7 +270,7 @@ def maybe_in(ids: DataFrame) -> np.ndarray:
     return bits
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, k: int = KMER) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH, k: int = KMER, crowd: int = CROWD) -> DataFrame:
     """doc_id and spans (start and end in bytes, ordered, apart) of what is to be removed from each document.
 
     Reads ``doc_id`` and ``text``; other columns are ignored. Earlier means a smaller doc_id or, in the same text, an
@@ -258,7 +285,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, k: int = KMER) -> Data
         "edge": F.min("whole").over(by_anchor) != F.max("whole").over(by_anchor),
     })
     shared = materialize(marked.filter("repeated or edge").select("key", "doc_id", "start", "last", "anchor", "repeated"))
-    edges = shared.filter("not repeated").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "last", "anchor")).alias("stretches"))
+    edges = shared.filter("not repeated")
+    crowds = materialize(edges.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > crowd).select("key"))
     bits = maybe_in(edges.select("doc_id"))
 
     @F.pandas_udf("boolean")
@@ -268,7 +296,16 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, k: int = KMER) -> Data
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("text is not null")
     texts = texts.filter(may_have_edges(F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))))
     ranges = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    at_edges = edge_repeats(edge_runs(texts.join(edges, "doc_id").select("doc_id", "text", "stretches"), length, ranges), length, k)
+
+    def with_texts(some: DataFrame) -> DataFrame:
+        by_doc = some.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "last", "anchor")).alias("stretches"))
+        return texts.join(by_doc, "doc_id").select("doc_id", "text", "stretches")
+
+    if crowds.isEmpty():
+        at_edges = edge_repeats(edge_runs(with_texts(edges), length, ranges), length, k)
+    else:
+        few, many = (edges.join(F.broadcast(crowds), "key", how) for how in ("left_anti", "left_semi"))
+        at_edges = edge_repeats(edge_runs(with_texts(few), length, ranges), length, k).unionByName(crowded_repeats(with_texts(many), length))
     whole = shared.filter("repeated").select("doc_id", F.col("start").cast("long").alias("start"), (F.col("last") + length).cast("long").alias("end"))
     # Spans that touch become one.
     order = Window.partitionBy("doc_id").orderBy("start", "end")

@@ -196,6 +196,20 @@ def test_repeats_against_every_window(docs, nothing):
     assert suffix_dedup.remove_repeats(docs).columns == docs.columns
 
 
+def test_a_line_in_many_texts_is_compared_in_small_tasks(spark, monkeypatch):
+    r = random.Random(8)
+    line = "".join(r.choices("abcdefgh ", k=110))
+    around = ["".join(r.choices("abcdefgh ", k=90)) for _ in range(12)]
+    texts = [r.choice(around) + "".join(r.choices("xyz", k=r.randint(0, 40))) + line + "".join(r.choices("xyz", k=r.randint(0, 40))) + r.choice(around) for _ in range(150)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    runs, merged = suffix_dedup.edge_runs, []
+    monkeypatch.setattr(suffix_dedup, "edge_runs", lambda edges, *rest: merged.append(edges) or runs(edges, *rest))
+    together, apart = (sorted(suffix_dedup.repeated_spans(rows, crowd=n).collect()) for n in (10**6, 20))
+    assert together == apart and len(apart) == 149
+    most = [edges.select(F.explode("stretches.key").alias("key")).groupBy("key").count().agg(F.max("count")).first()[0] or 0 for edges in merged]
+    assert most[0] > 20 >= most[1]
+
+
 def test_merging_runs_with_a_loser_tree():
     r = random.Random(3)
     runs = [sorted(bytes(r.choices(b"ab", k=r.randint(0, 12))) for _ in range(r.randint(0, 40))) for _ in range(7)]
