@@ -9,7 +9,7 @@ written as Parquet before the next stage reads it. All but the last return the c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rateplane.llm.jaccard_join import similar_documents
@@ -27,9 +27,16 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group of near copies."""
+    """Keeps the document with the smallest doc_id of each group of near copies.
+
+    Of rows that repeat a doc_id, as after loading a file twice, the one with the longest text stays.
+    """
     kept = similar_documents(docs).filter(F.col("component_id").eqNullSafe(F.col("doc_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept.distinct(), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    chosen = docs.join(kept.distinct(), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    # The join deals rows out by these two, so the texts need not be shuffled again.
+    same_id = Window.partitionBy(F.coalesce("doc_id", F.lit(0).cast("long")), F.isnull("doc_id"))
+    row = F.row_number().over(same_id.orderBy(F.desc(F.char_length("text")), *docs.columns))
+    return chosen.withColumn("_row", row).filter("_row = 1 or doc_id is null").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

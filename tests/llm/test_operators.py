@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rateplane.llm import (
     chat_format, embedding_dedup, fingerprints, jaccard_join, mixing, packing, quality, suffix_dedup, toxicity, url_filter,
 )
@@ -230,6 +231,12 @@ def test_jaccard_join_against_all_pairs(docs, nothing):
     assert jaccard_join.similar_documents(nothing).count() == 0
 
 
+def test_one_row_stays_of_a_repeated_doc_id(spark):
+    long, other = " ".join(f"w{i}" for i in range(50)), " ".join(f"v{i}" for i in range(50))
+    rows = spark.createDataFrame([(1, long), (1, long), (2, long), (3, other), (3, other), (3, other + " more"), (4, "short")], "doc_id long, text string")
+    assert sorted(map(tuple, corpus_pipeline.keep_one_of_each_group(spark, rows, "").collect())) == [(1, long), (3, other + " more"), (4, "short")]
+
+
 def test_a_large_family_is_compared_in_small_tasks(spark):
     r = random.Random(6)
     base = [f"w{i}" for i in range(120)]
