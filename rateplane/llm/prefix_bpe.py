@@ -30,7 +30,7 @@ from rateplane.tables import read_table
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Parts, and pairs of tokens, that a process keeps (about 200 bytes each) before it starts anew; longer parts are not kept.
-KEPT, LONG_PART = 800_000, 48
+KEPT, LONG_PART = 300_000, 48
 
 
 class Vocabulary:
@@ -44,7 +44,7 @@ class Vocabulary:
         if missing:
             raise ValueError(f"{path} has no tokens for the bytes {missing}")
         self.longest, self.no_rank = max(map(len, self.ranks)), max(self.words) + 1
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}  # by first * no_rank + second
         #: Finds all tokens in a string, by where they end, among those that come out unchanged when merged alone.
         self.finder = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
@@ -71,7 +71,7 @@ class Vocabulary:
         """Whether the two tokens come out unchanged when their bytes are merged together."""
         if len(self.pairs) >= KEPT:
             self.pairs.clear()
-        found = self.pairs[first, second] = self.merged(self.words[first] + self.words[second]) == [first, second]
+        found = self.pairs[first * self.no_rank + second] = self.merged(self.words[first] + self.words[second]) == [first, second]
         return found
 
 
@@ -85,13 +85,13 @@ class Prefixes:
     def find_last(self, stop: int) -> None:
         """Adds the last tokens of the prefixes up to the length ``stop`` to those known."""
         v, last = self.vocabulary, self.last
-        pairs, begin = v.pairs, max(0, len(last) - v.longest)
+        pairs, n, begin = v.pairs, v.no_rank, max(0, len(last) - v.longest)
         for end, (length, rank) in v.finder.iter(self.data[begin:stop].decode("latin-1")):
             place = begin + end + 1
             if place < len(last):  # its token is known, and only one fits
                 continue
             if start := place - length:
-                fits = pairs.get((last[start], rank))
+                fits = pairs.get(last[start] * n + rank)
                 if not (v.side_by_side(last[start], rank) if fits is None else fits):
                     continue
             last.append(rank)
@@ -182,11 +182,11 @@ def decode(ids: Column | str, ranks: str) -> Column:
         words = encoder(ranks).by_id.take(tokens.flatten())
         if words.null_count:
             raise ValueError(f"{ranks} has no token for some of the ids")
-        starts = np.cumsum(np.r_[0, np.asarray(pa.compute.binary_length(words))])
+        # The words found lie one after another in one buffer, so a row's bytes are those between its first and last token.
+        _, starts, joined = words.buffers()
         ends = np.cumsum(np.r_[0, np.asarray(tokens.value_lengths())])
-        joined = b"".join(words.to_pylist())
-        places = starts[ends]
-        return pa.array([joined[a:b] for a, b in zip(places, places[1:], strict=False)], pa.binary())
+        places = np.frombuffer(starts, dtype=np.int32)[ends] if len(words) else np.zeros(len(ends), dtype=np.int32)
+        return pa.BinaryArray.from_buffers(pa.binary(), len(tokens), [None, pa.py_buffer(places), joined])
 
     return bytes_of(F.coalesce(ids, F.array().cast("array<int>")))
 
