@@ -33,12 +33,23 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 KEPT, LONG_PART = 300_000, 48
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The tokens of a rank file, which holds a line for each, in base64, with its id."""
+    with open(path, "rb") as file:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, file))}
+
+
+@lru_cache(maxsize=2)
+def tokens_by_id(path: str) -> pa.Array:
+    words = {rank: token for token, rank in read_ranks(path).items()}
+    return pa.array([words.get(i) for i in range(max(words) + 1)], pa.binary())
+
+
 class Vocabulary:
-    """The tokens of a rank file: a line for each, in base64, with its id; bytes that make tokens of smaller ids merge first."""
+    """The tokens of a rank file, and which may stand side by side; bytes that make tokens of smaller ids merge first."""
 
     def __init__(self, path: str) -> None:
-        with open(path, "rb") as file:
-            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, file))}
+        self.ranks = read_ranks(path)
         self.words = {rank: token for token, rank in self.ranks.items()}
         missing = [b for b in range(256) if bytes([b]) not in self.ranks]
         if missing:
@@ -129,7 +140,6 @@ class Encoder(dict):
         super().__init__()
         self.vocabulary = Vocabulary(path)
         self.split = regex.compile(SPLIT).findall
-        self.by_id = pa.array([self.vocabulary.words.get(i) for i in range(self.vocabulary.no_rank)], pa.binary())
 
     def __missing__(self, part: str) -> bytes:
         data = part.encode()
@@ -162,11 +172,11 @@ def encode(text: Column | str, ranks: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        known = encoder(ranks)
-        found = [known.encode(t) for t in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, found)]) // 4
-        ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+        known, ids, sizes = encoder(ranks), bytearray(), [0]
+        for text in texts:  # one at a time, as they may be long
+            ids += known.encode(text.as_py())
+            sizes.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.Array.from_buffers(pa.int32(), sizes[-1], [None, pa.py_buffer(ids)]))
 
     return ids_of(F.coalesce(text, F.lit("")))
 
@@ -179,7 +189,7 @@ def decode(ids: Column | str, ranks: str) -> Column:
 
     @F.arrow_udf("binary")
     def bytes_of(tokens: pa.Array) -> pa.Array:
-        words = encoder(ranks).by_id.take(tokens.flatten())
+        words = tokens_by_id(ranks).take(tokens.flatten())
         if words.null_count:
             raise ValueError(f"{ranks} has no token for some of the ids")
         # The words found lie one after another in one buffer, so a row's bytes are those between its first and last token.
