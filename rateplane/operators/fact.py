@@ -52,6 +52,17 @@ def fact_upsert(fact: DataFrame, staging: DataFrame) -> DataFrame:
                                  for c in _VALUES])
 
 
+def latest_writes(rows: DataFrame) -> DataFrame:
+    """Of all writes of a key, the last one: by fetch (time, then id), then staging row.
+
+    Rows that no fetch is known for come before all others. The outcome is the same for any order and any repeats of the
+    writes, and for any that are merged before.
+    """
+    order = ["fetched_at", "file_id", "seq"]
+    last = F.max_by(F.struct(*_VALUES, *order), F.struct(*order))
+    return rows.groupBy(*FACT_KEY).agg(last.alias("_last")).select(*FACT_KEY, *[f"_last.{c}" for c in [*_VALUES, *order]])
+
+
 def fact_insert_ignore(fact: DataFrame, staging: DataFrame) -> DataFrame:
     """Only keys new to the fact are inserted, from their first written row."""
     batch = first_per_key(staging).select(*FACT_COLUMNS)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rateplane.functions.numbering import number_in_order
 from rateplane.sources.feed_files import filter_business_date, parsed_lines, stamp_lines
-from rateplane.schemas import STAGING_COLUMNS
+from rateplane.schemas import STAGING_COLUMNS, STORED_STAGING_SCHEMA
 
 def _order() -> Column:
     """Fetch order of a file: (fetched_at, file_id)."""
@@ -46,33 +46,18 @@ def _as_staging(rows: DataFrame) -> DataFrame:
     return rows.select(*STAGING_COLUMNS)
 
 
-class StagingLoad:
-    """Accepted files applied to staging in fetch order, as lazy DataFrames.
+def staging_after(staging: DataFrame, lines: DataFrame, files: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Staging once accepted ``files`` with these ``lines`` have replaced their feed days.
 
-    ``result`` is the whole new staging table; ``touched_dates`` lists the
-    business dates whose partitions change, so a writer rewrites only those.
+    A row goes if an accepted file of its feed and date was fetched after the row's own, so each day ends on its latest file
+    even if an older one arrives late. ``earlier`` lists files accepted before. Lines that ``staging`` holds already, from
+    a load that was cut short, are not doubled.
     """
-
-    def __init__(self, staging: DataFrame, annotated: DataFrame, start_seq=None):
-        accepted = annotated.where(F.col("accepted"))
-        start = max_seq(staging) if start_seq is None else start_seq
-        new = new_staging_rows(accepted, start)
-        replaced = (accepted.groupBy("feed", F.col("ds").alias("data_fechamento"))
-                            .agg(F.max(_order()).alias("_last")))
-        old_kept = staging.join(replaced.select("feed", "data_fechamento"),
-                                ["feed", "data_fechamento"], "left_anti")
-        new_kept = (new.join(replaced, ["feed", "data_fechamento"], "left")
-                       .where(F.col("_last").isNull() | (_order() >= F.col("_last"))))
-        self.new_rows = _as_staging(new_kept)
-        self.result = _as_staging(old_kept).unionByName(self.new_rows)
-        self.touched_dates = (replaced.select("data_fechamento")
-                              .unionByName(new_kept.select("data_fechamento")).distinct())
-        self.touched_days = (replaced.select("feed", "data_fechamento")
-                             .unionByName(new_kept.select("feed", "data_fechamento")).distinct())
-
-
-def staging_load(staging: DataFrame, annotated: DataFrame) -> DataFrame:
-    return StagingLoad(staging, annotated).result
+    known = files if earlier is None else files.unionByName(earlier)
+    newest = known.groupBy("feed", F.col("ds").alias("data_fechamento")).agg(F.max(_order()).alias("_newest"))
+    rows = staging.join(files.select("file_id"), "file_id", "left_anti").unionByName(lines)
+    kept = rows.join(newest, ["feed", "data_fechamento"], "left").where(F.col("_newest").isNull() | (_order() >= F.col("_newest")))
+    return kept.select(*STORED_STAGING_SCHEMA.names)
 
 
 class ReplaceDay:
@@ -93,8 +78,8 @@ class ReplaceDay:
             "file_id", "line_no", "feed", "ds", "data_fechamento")
         days = on_date.select("feed", "data_fechamento").distinct()
         old_kept = staging.join(days, ["feed", "data_fechamento"], "left_anti")
-        self.new_rows = _as_staging(on_date)
-        self.result = _as_staging(old_kept).unionByName(self.new_rows)
+        self.new_rows = on_date.select(*staging.columns)
+        self.result = old_kept.select(*staging.columns).unionByName(self.new_rows)
         self.touched_dates = days.select("data_fechamento").distinct()
 
 

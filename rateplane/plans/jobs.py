@@ -164,13 +164,12 @@ def replace_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _warehouse(spark, tables_dir, "replace_day")
     with cached(ff.annotate_files(t.read_feed_files(spark, tables_dir))) as annotated:
         start = wh.seq_high_water()
-        plan = staging_ops.ReplaceDay(wh.staging(), annotated, start_seq=start)
+        plan = staging_ops.ReplaceDay(wh.staging(writers=True), annotated, start_seq=start)
         wh.append(plan.left_out, "off_date_lines")
-        current, any_date = wh.only_dates(wh.staging(), plan.touched_dates)
+        current, any_date = wh.only_dates(wh.staging(writers=True), plan.touched_dates)
         if any_date:
-            stats = wh.overwrite_dates(staging_ops.ReplaceDay(current, annotated, start_seq=start).result,
-                                       "staging")
-            wh.record_seq_high_water(max(start, stats.get("max_seq") or 0))
+            wh.overwrite_dates(staging_ops.ReplaceDay(current, annotated, start_seq=start).result, "staging")
+            wh.record_seq_high_water(max(start, wh.staging().agg(F.max("seq")).first()[0] or 0))
     return wh.staging()
 
 

@@ -7,22 +7,21 @@ same staging days again changes nothing.
 """
 
 import datetime as dt
-import logging
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateplane.operators.fact import fact_upsert
+from rateplane.operators.fact import latest_writes
 from rateplane.operators.scd2 import MergePlan, dimension_batch
-from rateplane.operators.staging import StagingLoad
+from rateplane.operators.staging import new_staging_rows, staging_after
 from rateplane.operators.transforms import drop_invalid_keys
-from rateplane.plans.warehouse import Warehouse, intermediates_removed, materialize
-from rateplane.schemas import FACT_KEY
+from rateplane.plans.warehouse import Warehouse, intermediates_removed, materialize, with_schema
+from rateplane.schemas import FACT_KEY, STORED_STAGING_SCHEMA
 from rateplane.sources.feed_files import annotate_files, rejected_files
 
 _DATE = "data_fechamento"
-log = logging.getLogger("rateplane")
 # Side table of the loadable fetches a warehouse has already processed.
 LOADED_FILES = "loaded_files"
 
@@ -43,69 +42,71 @@ def check_fact_keys(fact: DataFrame) -> None:
         raise ConstraintError(f"{stats['n'] - stats['keys']} fact rows repeat a key")
 
 
-def load_files_into_staging(wh: Warehouse, files: DataFrame, start_seq: int | None = None,
-                            skip_loaded: bool = True) -> DataFrame:
-    """Applies every loadable fetch in ``files`` to staging, in fetch order.
+@dataclass(frozen=True)
+class LandedBatch:
+    """Landed files that a warehouse has not loaded before, parsed and stored once for all steps of a load."""
 
-    Rejected files are quarantined with their raw bytes and the reason.
-    Fetches already loaded into this warehouse are skipped (``skip_loaded``),
-    so loading the same files again changes nothing.  Only the staging dates
-    the files touch are read and rewritten.  Returns the
-    (feed, data_fechamento) days whose staging rows changed, already
-    materialised, for the warehouse step.
-    """
-    if skip_loaded:
-        loaded = wh.side_table(LOADED_FILES)
-        if loaded is not None:
-            files = files.join(loaded.select("file_id"), "file_id", "left_anti")
+    lines: DataFrame  #: every line of the accepted files, as staging rows with the fetch that wrote them
+    files: DataFrame  #: the loadable files, and whether they were accepted
+    start_seq: int  #: the greatest seq given out before
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.files.where("accepted").select("file_id", "feed", "ds", "fetched_at")
+
+
+def parse_landed(wh: Warehouse, files: DataFrame) -> LandedBatch:
+    """Parses the files not loaded yet; rejected ones are quarantined with their raw bytes and the reason."""
+    loaded = wh.side_table(LOADED_FILES)
+    if loaded is not None:
+        files = files.join(loaded.select("file_id"), "file_id", "left_anti")
     parsed = annotate_files(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # Row counts of the load stages, gathered while the rejects are written.
-        stages = Observation("landed_files")
-        annotated = parsed.observe(
-            stages, F.count(F.lit(1)).alias("loadable"), F.count_if(~F.col("accepted")).alias("rejected"),
-            F.coalesce(F.sum(F.when(F.col("accepted"), F.size("lines"))), F.lit(0)).alias("accepted_lines"))
-        wh.append(rejected_files(annotated, keep_body=True), "rejected_files", key="file_id")
-        log.info("landed files: %s", stages.get)
-        start = wh.seq_high_water() if start_seq is None else int(start_seq)
-        # The touched days follow from the files alone; staging is then read
-        # only for those dates (a partition filter, not a scan of all days).
-        touched_days = materialize(StagingLoad(wh.staging(), annotated, start_seq=start).touched_days)
-        current, any_date = wh.only_dates(wh.staging(), touched_days)
-        if any_date:
-            load = StagingLoad(current, annotated, start_seq=start)
-            stats = wh.overwrite_dates(load.result, "staging")
-            wh.record_seq_high_water(max(start, stats.get("max_seq") or 0))
-        # Recorded only once staging is written: a failure before this point
-        # leaves the fetches to be loaded again.
-        wh.append(annotated.select("file_id", "feed", "ds", "fetched_at", "accepted"), LOADED_FILES,
-                  key="file_id")
-        return touched_days
+        wh.append(rejected_files(parsed, keep_body=True), "rejected_files", key="file_id")
+        start_seq = wh.seq_high_water()
+        lines = new_staging_rows(parsed.where("accepted"), start_seq)
+        return LandedBatch(materialize(lines.select(*STORED_STAGING_SCHEMA.names)),
+                           materialize(parsed.select("file_id", "feed", "ds", "fetched_at", "accepted")), start_seq)
     finally:
         parsed.unpersist()
 
 
+def write_staging(wh: Warehouse, batch: LandedBatch) -> DataFrame:
+    """Applies parsed files to staging, rewriting only the dates they touch; returns the touched (feed, data_fechamento) days."""
+    days = (batch.accepted.select("feed", F.col("ds").alias(_DATE))
+            .unionByName(batch.lines.select("feed", _DATE)).distinct())
+    current, any_date = wh.only_dates(wh.staging(writers=True), days)
+    if any_date:
+        loaded = wh.side_table(LOADED_FILES)
+        earlier = None if loaded is None else loaded.where("accepted").select(*batch.accepted.columns)
+        wh.overwrite_dates(staging_after(current, batch.lines, batch.accepted, earlier), "staging")
+        wh.record_seq_high_water(batch.lines.agg(F.max("seq")).first()[0] or batch.start_seq)
+    return days
+
+
+def record_loaded(wh: Warehouse, batch: LandedBatch) -> None:
+    """The last step of a load: a load that fails before it is done again as a whole, to the same effect."""
+    wh.append(batch.files, LOADED_FILES, key="file_id")
+
+
 @intermediates_removed()
-def load_staging_into_warehouse(wh: Warehouse, rows: DataFrame, effective_date: dt.date | None = None,
-                                fact_base: DataFrame | None = None) -> None:
+def load_staging_into_warehouse(wh: Warehouse, rows: DataFrame, effective_date: dt.date | None = None) -> None:
     """SCD2-merges the dimension and upserts the fact from staging ``rows``.
 
     Rows without a code are ignored.  By default each business date is its own
     effective date; ``effective_date`` applies each currency's last row on that
-    one date instead.  With ``fact_base``, the touched days of the fact are
-    recomputed as ``fact_base`` overlaid with the latest staging row per key,
-    which makes a chain of loads equal one load of all their files.
+    one date instead.
     """
     batch_rows = drop_invalid_keys(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _apply_rows(wh, batch_rows, effective_date, fact_base)
+        merge_dimension(wh, batch_rows, effective_date)
+        upsert_fact(wh, batch_rows)
     finally:
         batch_rows.unpersist()
 
 
-def _apply_rows(wh: Warehouse, batch_rows: DataFrame, effective_date, fact_base) -> None:
-    """Both branches read the same cached staging rows."""
-    dim_batch = dimension_batch(batch_rows)
+def merge_dimension(wh: Warehouse, rows: DataFrame, effective_date: dt.date | None = None) -> None:
+    dim_batch = dimension_batch(drop_invalid_keys(rows))
     if effective_date is not None:
         last = F.max_by(F.struct(*[c for c in dim_batch.columns if c not in ("feed", "moeda_codigo")]), "seq")
         dim_batch = (dim_batch.groupBy("feed", "moeda_codigo").agg(last.alias("r"))
@@ -116,25 +117,16 @@ def _apply_rows(wh: Warehouse, batch_rows: DataFrame, effective_date, fact_base)
     wh.append(plan.skipped.withColumn("reported_at", F.current_timestamp()), "skipped_dimension_rows")
     wh.write_dimension(plan.merged())
 
-    upsert_fact(wh, batch_rows, fact_base)
 
+def upsert_fact(wh: Warehouse, rows: DataFrame) -> None:
+    """Upserts staging rows into the fact, rewriting only the dates they touch.
 
-def upsert_fact(wh: Warehouse, batch_rows: DataFrame, fact_base: DataFrame | None = None) -> None:
-    """Upserts staging rows into the fact, rewriting only the dates they touch."""
-    batch_rows = drop_invalid_keys(batch_rows)
-    # Only the dates the batch touches are read and rewritten (a partition
-    # filter on the date-partitioned fact).
-    current, any_date = wh.only_dates(wh.fact(), batch_rows)
-    if not any_date:
-        return
-    if fact_base is None:
-        new_content = fact_upsert(current, batch_rows)
-    else:
-        days = batch_rows.select("feed", _DATE).distinct()
-        others = current.join(days, ["feed", _DATE], "left_anti")
-        base_days = fact_base.join(days, ["feed", _DATE], "left_semi")
-        new_content = others.unionByName(fact_upsert(base_days, batch_rows))
-    wh.overwrite_dates(new_content, "fact", check=check_fact_keys)
+    A key keeps its last write, so rows that arrive after newer ones overwrite nothing.
+    """
+    batch = materialize(latest_writes(drop_invalid_keys(with_schema(rows, STORED_STAGING_SCHEMA))))
+    current, any_date = wh.only_dates(wh.fact(writers=True), batch)
+    if any_date:
+        wh.overwrite_dates(latest_writes(current.unionByName(batch)), "fact", check=check_fact_keys)
 
 
 def staging_days(wh: Warehouse, days: DataFrame) -> DataFrame:
@@ -146,21 +138,35 @@ def staging_days(wh: Warehouse, days: DataFrame) -> DataFrame:
 @intermediates_removed()
 def staging_load(wh: Warehouse, files: DataFrame) -> DataFrame:
     """Loads every landed file into staging; returns the staging table."""
-    load_files_into_staging(wh, files)
+    batch = parse_landed(wh, files)
+    write_staging(wh, batch)
+    record_loaded(wh, batch)
     return wh.staging()
 
 
 def warehouse_load(wh: Warehouse) -> DataFrame:
     """Applies all staging days to the warehouse; returns the new fact."""
-    load_staging_into_warehouse(wh, wh.staging())
+    load_staging_into_warehouse(wh, wh.staging(writers=True))
     return wh.fact()
 
 
 @intermediates_removed()
+def apply_files(wh: Warehouse, files: DataFrame, all_staging: bool) -> None:
+    """Loads landed files into staging, dimension and fact, with ``all_staging`` beside all rows that staging held before.
+
+    The fact takes every accepted line, also those that a later file of the same load removes from staging: a code that
+    a correction drops keeps its last values. It comes first, while staging still holds what it held before.
+    """
+    batch = parse_landed(wh, files)
+    upsert_fact(wh, wh.staging(writers=True).unionByName(batch.lines) if all_staging else batch.lines)
+    days = write_staging(wh, batch)
+    merge_dimension(wh, wh.staging() if all_staging else staging_days(wh, days))
+    record_loaded(wh, batch)
+
+
 def backfill_load(wh: Warehouse, files: DataFrame) -> DataFrame:
-    """Loads every landed day into staging, then all staging into the warehouse."""
-    load_files_into_staging(wh, files)
-    load_staging_into_warehouse(wh, wh.staging())
+    """Loads every landed day, and what staging held before, into the warehouse; returns the new fact."""
+    apply_files(wh, files, all_staging=True)
     return wh.fact()
 
 
@@ -178,9 +184,11 @@ def daily_load(wh: Warehouse, files: DataFrame, ds: dt.date,
     """
     wh.create_tables()
     day = F.lit(ds).cast("date")
-    load_files_into_staging(wh, files.where(F.col("ds") == day))
-    rows = wh.staging().where(F.col(_DATE) == day)
+    batch = parse_landed(wh, files.where(F.col("ds") == day))
+    write_staging(wh, batch)
+    rows = wh.staging(writers=True).where(F.col(_DATE) == day)
     load_staging_into_warehouse(wh, rows, effective_date=effective_date)
+    record_loaded(wh, batch)
     return wh.fact().where(F.col(_DATE) == day)
 
 

@@ -15,6 +15,7 @@ Paths go through Hadoop's FileSystem API, so the root may be any cluster
 file system (HDFS, object stores) as well as a local folder.
 """
 
+import datetime as dt
 import logging
 import uuid
 from collections.abc import Iterator
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateplane.schemas import (
-    DIM_COLUMNS, DIM_SCHEMA, FACT_COLUMNS, FACT_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA,
+    DIM_COLUMNS, DIM_SCHEMA, FACT_COLUMNS, STAGING_COLUMNS, STORED_FACT_SCHEMA, STORED_STAGING_SCHEMA,
 )
 
 _PARTITION = "data_fechamento"
@@ -99,6 +100,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def with_schema(df: DataFrame, schema) -> DataFrame:
+    """The columns of ``schema``; those that ``df`` lacks are null."""
+    have = set(df.columns)
+    return df.select(*[F.col(f.name) if f.name in have else F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     p, fs = _jpath(spark, path)
     if not fs.exists(p):
@@ -190,36 +197,41 @@ class Warehouse:
         rows = self.spark.createDataFrame(list(loads.items()), f"{_PARTITION} date, load int")
         rows.coalesce(1).write.mode("overwrite").parquet(f"{self.path(table)}_dates/v{version:08d}")
 
-    def _read(self, table: str, schema, columns: list, version: int | None) -> DataFrame:
-        version = self.version(table) if version is None else version
+    def _read(self, table: str, schema) -> DataFrame:
+        version = self.version(table)
         if (table, version) not in self._versions:
-            self._versions[table, version] = self._open(table, schema, columns, version)
+            self._versions[table, version] = self._open(table, schema, version)
         return self._versions[table, version]
 
-    def _open(self, table: str, schema, columns: list, version: int | None) -> DataFrame:
+    def _open(self, table: str, schema, version: int | None) -> DataFrame:
         loads = self._loads_by_date(table, version)
         parts = []
         if loads:
             folders = [f"{self.path(table)}/load={load}/{_PARTITION}={_NO_DATE if day is None else day}"
                        for day, load in loads.items()]
             reader = self.spark.read.schema(schema).option("basePath", self.path(table))
-            parts.append(reader.parquet(*folders).select(*columns))
+            parts.append(reader.parquet(*folders).select(*schema.names))
         if table in self._adopted:
-            rows, days = self._adopted[table].select(*columns), [d for d in loads if d is not None]
+            rows, days = with_schema(self._adopted[table], schema), [d for d in loads if d is not None]
             if days:
                 rows = rows.where(F.col(_PARTITION).isNull() | ~F.col(_PARTITION).isin(days))
             parts.append(rows.where(F.col(_PARTITION).isNotNull()) if None in loads else rows)
         if not parts:
-            return self.spark.createDataFrame([], schema).select(*columns)
+            return self.spark.createDataFrame([], schema)
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
-    def staging(self, version: int | None = None) -> DataFrame:
-        """The staging table, by default as it is now."""
-        return self._read("staging", STAGING_SCHEMA, STAGING_COLUMNS, version)
+    def staging(self, writers: bool = False) -> DataFrame:
+        """The staging table as it is now; with ``writers``, each row also names the fetch that wrote it.
+
+        Later loads do not change what the returned DataFrame reads.
+        """
+        rows = self._read("staging", STORED_STAGING_SCHEMA)
+        return rows if writers else rows.select(*STAGING_COLUMNS)
 
-    def fact(self, version: int | None = None) -> DataFrame:
-        """The fact table, by default as it is now."""
-        return self._read("fact", FACT_SCHEMA, FACT_COLUMNS, version)
+    def fact(self, writers: bool = False) -> DataFrame:
+        """The fact table as it is now; with ``writers``, each row also names the fetch and staging row that wrote it."""
+        rows = self._read("fact", STORED_FACT_SCHEMA)
+        return rows if writers else rows.select(*FACT_COLUMNS)
 
     def dimension_version(self) -> int | None:
         return self._committed("dimension")
@@ -272,7 +284,7 @@ class Warehouse:
         near = rows.where(F.col(_PARTITION).between(first, last))
         return near.join(dates, _PARTITION, "left_semi"), True
 
-    def overwrite_dates(self, df: DataFrame, table: str, check=None) -> dict:
+    def overwrite_dates(self, df: DataFrame, table: str, check=None) -> None:
         """Replaces the date partitions present in ``df``; other dates stay.
 
         ``df`` must hold the complete new content of each of its dates.  It is
@@ -289,12 +301,10 @@ class Warehouse:
         written = self.spark.read.schema(df.schema).parquet(path)
         if check is not None:
             check(written)
-        seq = F.max("seq") if "seq" in df.columns else F.lit(None)
-        days = written.groupBy(_PARTITION).agg(F.count("*"), seq).collect()  # one row a business day
-        self._commit(table, version, self._loads_by_date(table, before) | {day: version for day, _, _ in days})
-        stats = {"rows": sum(n for _, n, _ in days), "max_seq": max((s for _, _, s in days if s is not None), default=None)}
-        log.info("%s: wrote %d rows of %d dates", table, stats["rows"], len(days))
-        return stats
+        names = [n.partition("=")[2] for n in list_folders(self.spark, path) if n.startswith(_PARTITION)]
+        days = [None if n == _NO_DATE else dt.date.fromisoformat(n) for n in names]
+        self._commit(table, version, self._loads_by_date(table, before) | dict.fromkeys(days, version))
+        log.info("%s: wrote %d dates", table, len(days))
 
     def write_dimension(self, dim: DataFrame) -> int:
         """Writes ``dim`` as the next complete snapshot and returns its version."""

@@ -43,6 +43,12 @@ FACT_SCHEMA = T.StructType([
     T.StructField("data_processamento", T.TimestampNTZType()),
 ])
 
+# Stored beside the rows of both tables: the fetch that wrote a row, and in the fact the staging row. They tell which of
+# two writes is the later one, in whatever order they arrive. Rows older than the warehouse's own loads have nulls.
+WRITER = [T.StructField("fetched_at", T.TimestampType()), T.StructField("file_id", T.LongType())]
+STORED_STAGING_SCHEMA = T.StructType([*STAGING_SCHEMA, *WRITER])
+STORED_FACT_SCHEMA = T.StructType([*FACT_SCHEMA, *WRITER, T.StructField("seq", T.LongType())])
+
 # SCD2 currency dimension: one row per version of a currency.
 DIM_COLUMNS = [
     "moeda_id", "feed", "moeda_codigo", "moeda_tipo", "moeda_descricao",

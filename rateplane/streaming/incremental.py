@@ -6,33 +6,27 @@ load plans as a batch run.  The stream's checkpoint saves progress, so a
 stopped job resumes where it stopped.  ``foreachBatch`` may replay the last
 micro-batch after a failure, so every apply is idempotent:
 
-* files already applied by an earlier micro-batch are skipped (a ledger of
-  applied file ids is kept in the warehouse);
-* a replayed micro-batch reuses the seq numbers it reserved the first time, so
-  staging comes out identical;
-* the dimension merge and the fact upsert change nothing when applied twice.
-
-Nothing is dropped for lateness: a file for any past day is applied whenever
-it arrives, so there is no watermark.
+* files already applied are skipped; a file counts as applied only once all
+  steps of its load are done;
+* the rows of staging and fact keep which fetch wrote them, so applying a file
+  again doubles nothing;
+* the dimension merge changes nothing when applied twice.
+
+Nothing is dropped for lateness: a file for any past day is applied whenever it
+arrives, so there is no watermark.  A file that arrives after a newer one
+overwrites nothing of it, neither in staging nor in the fact.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from rateplane.operators.fact import latest_per_key
-from rateplane.plans.loads import load_files_into_staging, load_staging_into_warehouse, staging_days
-from rateplane.plans.warehouse import Warehouse, intermediates_removed, materialize, path_exists
-from rateplane.schemas import FACT_COLUMNS, FACT_KEY, FEED_FILES_SCHEMA, STAGING_SCHEMA
+from rateplane.plans.loads import apply_files, load_staging_into_warehouse, upsert_fact
+from rateplane.plans.warehouse import Warehouse, intermediates_removed, path_exists
+from rateplane.schemas import FEED_FILES_SCHEMA, STAGING_SCHEMA
 from rateplane.sources.feed_files import annotate_files, parsed_lines
 
-_LEDGER = "applied_files"
-_LEDGER_SCHEMA = T.StructType([
-    T.StructField("file_id", T.LongType()),
-    T.StructField("epoch_id", T.LongType()),
-    T.StructField("start_seq", T.LongType()),
-])
-_FACT_BASE = "fact_base"
+# Marks that what staging held when the stream first started has reached the warehouse.
+_STAGING_APPLIED = "_staging_applied"
 
 
 def _file_stream(spark: SparkSession, schema, source: str, file_glob: str | None,
@@ -54,68 +48,29 @@ def read_landed_files(spark: SparkSession, source: str, max_files_per_trigger: i
     return _file_stream(spark, FEED_FILES_SCHEMA, source, file_glob, max_files_per_trigger)
 
 
-def remember_fact_base(wh: Warehouse) -> DataFrame:
-    """The fact as it was when the stream first started.
-
-    Every micro-batch recomputes the days it touches as this base overlaid
-    with the latest staging rows, so the final fact does not depend on how the
-    files were split into micro-batches.  Written dates are never changed in
-    place, so it is enough to remember the version of the table.
-    """
-    if not path_exists(wh.spark, wh.path(_FACT_BASE)):
-        wh.spark.createDataFrame([(wh.version("fact"),)], "version int").write.parquet(wh.path(_FACT_BASE))
-    return wh.fact(wh.spark.read.parquet(wh.path(_FACT_BASE)).first()[0])
-
-
 class FeedFileBatches:
     """The ``foreachBatch`` function of the incremental load.
 
-    Until the staging rows that were already there when the stream first
-    started have reached the warehouse (a marker records it), a micro-batch
-    applies every staging day instead of only the days it touched.
+    The first micro-batch also applies the staging rows that were already there.
     """
 
-    def __init__(self, wh: Warehouse, fact_base: DataFrame | None):
+    def __init__(self, wh: Warehouse):
         self.wh = wh
-        self.fact_base = fact_base
+        self.marker = wh.path(_STAGING_APPLIED)
 
-    @property
-    def marker(self) -> str:
-        return self.wh.path(f"{_FACT_BASE}/_STAGING_APPLIED")
+    def __call__(self, fetches: DataFrame, epoch_id: int) -> None:
+        started = path_exists(self.wh.spark, self.marker)
+        # A file may land twice at once.
+        apply_files(self.wh, fetches.dropDuplicates(["file_id"]), all_staging=not started)
+        if not started:
+            _touch(self.wh.spark, self.marker)
 
     def catch_up(self) -> None:
-        """Applies all of staging once if no micro-batch has done it yet."""
+        """Applies all of staging if no micro-batch has done it yet."""
         if not path_exists(self.wh.spark, self.marker):
-            load_staging_into_warehouse(self.wh, self.wh.staging(), fact_base=self.fact_base)
+            load_staging_into_warehouse(self.wh, self.wh.staging(writers=True))
             _touch(self.wh.spark, self.marker)
 
-    @intermediates_removed()
-    def __call__(self, fetches: DataFrame, epoch_id: int) -> None:
-        wh, spark = self.wh, self.wh.spark
-        ledger = wh.side_table(_LEDGER, _LEDGER_SCHEMA)
-        if ledger is None:
-            ledger = spark.createDataFrame([], _LEDGER_SCHEMA)
-        earlier = ledger.where(F.col("epoch_id") < epoch_id).select("file_id")
-        fresh = fetches.join(earlier, "file_id", "left_anti").persist()
-        try:
-            if fresh.isEmpty():
-                return
-            mine = ledger.where(F.col("epoch_id") == epoch_id).select("start_seq").limit(1).collect()
-            if mine:
-                start_seq = mine[0][0]
-            else:
-                start_seq = wh.seq_high_water()
-                rows = fresh.select("file_id", F.lit(epoch_id).cast("bigint").alias("epoch_id"),
-                                    F.lit(start_seq).cast("bigint").alias("start_seq"))
-                rows.write.mode("append").parquet(wh.path(_LEDGER))
-            days = load_files_into_staging(wh, fresh, start_seq=start_seq, skip_loaded=False)
-            if path_exists(spark, self.marker):
-                load_staging_into_warehouse(wh, staging_days(wh, days), fact_base=self.fact_base)
-            else:
-                self.catch_up()
-        finally:
-            fresh.unpersist()
-
 
 def incremental_load(spark: SparkSession, source: str, wh: Warehouse, checkpoint: str,
                      max_files_per_trigger: int | None = None, until_caught_up: bool = True,
@@ -127,7 +82,7 @@ def incremental_load(spark: SparkSession, source: str, wh: Warehouse, checkpoint
     the returned ``StreamingQuery``.
     """
     wh.create_tables()
-    batches = FeedFileBatches(wh, remember_fact_base(wh))
+    batches = FeedFileBatches(wh)
     writer = (read_landed_files(spark, source, max_files_per_trigger, file_glob)
               .writeStream.foreachBatch(batches)
               .option("checkpointLocation", checkpoint))
@@ -207,36 +162,14 @@ def streaming_fact_upsert(spark: SparkSession, source: str, wh: Warehouse, check
 
     A key's values come from its highest-seq row: a micro-batch row never
     overwrites a fact row written from a higher seq, so any arrival order and
-    any replay give the same fact.  The fact keeps the seq of the row that last
-    wrote each key in a side table for that comparison.
+    any replay give the same fact.
     """
     wh.create_tables()
-    seqs_path = wh.path("fact_seq")
     stream = _file_stream(spark, STAGING_SCHEMA, source, file_glob, max_files_per_trigger)
 
     @intermediates_removed()
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        latest = latest_per_key(batch).persist()
-        try:
-            if latest.isEmpty():
-                return
-            dates = latest.select("data_fechamento").distinct()
-            current, _ = wh.only_dates(wh.fact(), dates)
-            seqs = (spark.read.parquet(seqs_path) if path_exists(spark, seqs_path)
-                    else spark.createDataFrame([], "feed string, data_fechamento date, moeda_codigo int, seq bigint"))
-            known = seqs.join(dates, "data_fechamento", "left_semi")
-            wins = (latest.join(known.withColumnRenamed("seq", "_old"), FACT_KEY, "left")
-                          .where(F.col("_old").isNull() | (F.col("seq") > F.col("_old"))))
-            new_rows = wins.select(*FACT_COLUMNS)
-            content = current.join(new_rows.select(*FACT_KEY), FACT_KEY, "left_anti").unionByName(new_rows)
-            new_seqs = known.join(wins.select(*FACT_KEY), FACT_KEY, "left_anti").unionByName(
-                wins.select(*FACT_KEY, "seq"))
-            stable_seqs = materialize(new_seqs)
-            wh.overwrite_dates(content, "fact")
-            (stable_seqs.repartition("data_fechamento").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("data_fechamento").parquet(seqs_path))
-        finally:
-            latest.unpersist()
+        upsert_fact(wh, batch)
 
     query = (stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

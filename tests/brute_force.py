@@ -121,6 +121,22 @@ def staging_load(staging_rows, files):
     return rows
 
 
+def loaded_fact(fact_rows, staging_rows, file_rows):
+    """The fact after every write in turn: staging rows by seq, then each accepted file's lines in fetch order."""
+    keyed = {(r["feed"], r["data_fechamento"], r["moeda_codigo"]): dict(r) for r in fact_rows}
+    writes = sorted(staging_rows, key=lambda r: r["seq"])
+    for f in sorted(file_rows, key=lambda f: (f["fetched_at"], f["file_id"])):
+        if is_loadable(f["http_status"], f["body"]):
+            reason, _, good = scan_file(f["body"])
+            stamp = sao_paulo_wall_clock(f["fetched_at"])
+            writes += [{"feed": f["feed"], "data_processamento": stamp, **fields} for _, fields in good if not reason]
+    for r in writes:
+        if r["moeda_codigo"] is not None:
+            k = (r["feed"], r["data_fechamento"], r["moeda_codigo"])
+            keyed[k] = {c: r[c] for c in ["feed", "data_fechamento", "moeda_codigo", *RATES, "data_processamento"]}
+    return list(keyed.values())
+
+
 def fact_upsert(fact_rows, staging_rows):
     keyed = {(r["feed"], r["data_fechamento"], r["moeda_codigo"]): dict(r) for r in fact_rows}
     latest = {}

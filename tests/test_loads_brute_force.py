@@ -67,8 +67,7 @@ def test_staging_load_matches_file_by_file(spark, folder):
 def test_backfill_fact_and_dimension(spark, folder):
     staging = rows(t.read_staging(spark, folder))
     files = rows(t.read_feed_files(spark, folder))
-    final_staging = bf.staging_load(staging, files)
-    expected_fact = bf.fact_upsert(rows(t.read_fact(spark, folder)), final_staging)
+    expected_fact = bf.loaded_fact(rows(t.read_fact(spark, folder)), staging, files)
     got = rows(jobs.backfill_load(spark, folder))
     assert as_counter(got, FACT_COLUMNS) == as_counter(expected_fact, FACT_COLUMNS)
 

@@ -52,10 +52,11 @@ def folder(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
-def test_incremental_equals_batch_across_restart_and_replay(spark, folder):
+@pytest.mark.parametrize("arrival", ["fetched_at", F.xxhash64("file_id")], ids=["in order", "shuffled"])
+def test_incremental_equals_batch_across_restart_and_replay(spark, folder, arrival):
     scratch = tempfile.mkdtemp(prefix="stream-")
     files = t.read_feed_files(spark, folder)
-    parts = land_in_parts(files, "fetched_at", 4, os.path.join(scratch, "parts"))
+    parts = land_in_parts(files, arrival, 4, os.path.join(scratch, "parts"))
     landing = os.path.join(scratch, "landing")
     wh = Warehouse(spark, os.path.join(scratch, "warehouse")).import_tables(
         t.read_staging(spark, folder), t.read_fact(spark, folder), t.read_dimension(spark, folder))
@@ -69,8 +70,9 @@ def test_incremental_equals_batch_across_restart_and_replay(spark, folder):
     os.link(parts[1], os.path.join(landing, "replayed.parquet"))
     inc.incremental_load(spark, landing, wh, checkpoint, max_files_per_trigger=1)
 
-    final_staging = bf.staging_load(rows(t.read_staging(spark, folder)), rows(files))
-    expected = bf.fact_upsert(rows(t.read_fact(spark, folder)), final_staging)
+    staging = rows(t.read_staging(spark, folder))
+    final_staging = bf.staging_load(staging, rows(files))
+    expected = bf.loaded_fact(rows(t.read_fact(spark, folder)), staging, rows(files))
     assert counter(rows(wh.fact()), FACT_COLUMNS) == counter(expected, FACT_COLUMNS)
     no_seq = [c for c in final_staging[0] if c != "seq"]
     assert counter(rows(wh.staging()), no_seq) == counter(final_staging, no_seq)
