@@ -261,13 +261,14 @@ def _calendar_rows(df: DataFrame, start, end, day: str = "day") -> DataFrame:
     return df.withColumn(day, F.explode(F.sequence(start, end)))
 
 
-def point_in_time_quotes(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    """Fact rows joined to the version valid on their own business date.
+def point_in_time_quotes(fact: DataFrame, dim: DataFrame, measures: list[str] | None = None) -> DataFrame:
+    """Fact rows, with ``measures`` (by default the sell rate), joined to the version valid on their own business date.
 
     Each version is spread over the days it holds (clamped to the fact's date
     range), one version is picked per (currency, day), and the fact joins on
     that day: an equi-join, with no pairing of facts and versions.
     """
+    measures = measures or ["taxa_venda"]
     lo = fact.select(F.min("data_fechamento")).scalar()
     hi = fact.select(F.max("data_fechamento")).scalar()
     held = dim.where(F.col("data_fim").isNull() | (F.col("data_fim") >= F.col("data_inicio")))
@@ -276,8 +277,8 @@ def point_in_time_quotes(fact: DataFrame, dim: DataFrame) -> DataFrame:
     days = _calendar_rows(held.where(start <= end), start, end, "data_fechamento")
     pick = F.max(F.struct("data_inicio", "moeda_id", *TRACKED))
     per_day = days.groupBy(*CURRENCY_KEY, "data_fechamento").agg(pick.alias("_v"))
-    j = fact.select(*FACT_KEY, "taxa_venda").join(per_day, FACT_KEY, "left")
-    return j.select(*FACT_KEY, "taxa_venda", F.col("_v.moeda_id").alias("moeda_id"),
+    j = fact.select(*FACT_KEY, *measures).join(per_day, FACT_KEY, "left")
+    return j.select(*FACT_KEY, *measures, F.col("_v.moeda_id").alias("moeda_id"),
                     F.col("_v.moeda_tipo").alias("moeda_tipo"),
                     F.col("_v.moeda_descricao").alias("moeda_descricao"))
 
@@ -306,6 +307,23 @@ def as_of_conversion(requests: DataFrame, fact: DataFrame) -> DataFrame:
                     local.alias("local_amount"))
 
 
+def rate_trends(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Each positive sell rate beside its currency's rate of 30 days before, its 30-day average and its 90-day range.
+
+    Days are calendar days, so the windows go by date and not by row; all four share one sort of a currency's dates.
+    """
+    rows = point_in_time_quotes(fact.where(F.col("taxa_venda") > 0), dim).withColumn("_day", F.unix_date("data_fechamento"))
+    days = Window.partitionBy(*CURRENCY_KEY).orderBy("_day")
+    month, quarter = days.rangeBetween(-29, 0), days.rangeBetween(-89, 0)
+    before = F.last("taxa_venda").over(days.rangeBetween(Window.unboundedPreceding, -30))
+    rate = F.col("taxa_venda").cast("double")
+    mean = F.sum("taxa_venda").over(month).cast("double") / F.count("taxa_venda").over(month)  # an exact sum, in any order
+    return rows.withColumn("rate_30d", before).select(
+        *FACT_KEY, "moeda_descricao", "taxa_venda", "rate_30d", (rate / F.col("rate_30d").cast("double") - 1).alias("change_30d"),
+        mean.alias("avg_30d"), F.min("taxa_venda").over(quarter).alias("low_90d"),
+        F.max("taxa_venda").over(quarter).alias("high_90d"))
+
+
 def uncovered_fact_currencies(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Currencies with fact rows that no dimension version covers on their date.
 

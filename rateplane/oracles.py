@@ -5,6 +5,7 @@ returns exactly the columns of its job.  The test suite compares the Spark
 jobs with these statements.
 """
 
+from rateplane.operators.conversions_sql import CONVERSIONS_SQL
 from rateplane.operators.reports_sql import REPORTS_SQL
 
-ORACLE_SQL: dict[str, str] = {**REPORTS_SQL}
+ORACLE_SQL: dict[str, str] = {**REPORTS_SQL, **CONVERSIONS_SQL}

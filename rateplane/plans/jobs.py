@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateplane import tables as t
+from rateplane.operators import conversions, corrections
 from rateplane.operators import fact as fact_ops
 from rateplane.operators import reports
 from rateplane.operators import scd2
@@ -361,6 +362,59 @@ def as_of_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.as_of_conversion(t.read_table(spark, tables_dir, "fx_requests"), t.read_fact(spark, tables_dir))
 
 
+def type_aware_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conversions.type_aware_conversion(
+        t.read_table(spark, tables_dir, "fx_requests"), t.read_fact(spark, tables_dir), t.read_dimension(spark, tables_dir))
+
+
+def cross_rate_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conversions.cross_rate_conversion(
+        t.read_table(spark, tables_dir, "cross_requests"), t.read_fact(spark, tables_dir), t.read_dimension(spark, tables_dir))
+
+
+def quotation_type_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conversions.quotation_type_check(t.read_fact(spark, tables_dir), t.read_dimension(spark, tables_dir))
+
+
+def rate_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conversions.rate_calendar(t.read_fact(spark, tables_dir))
+
+
+def import_cost_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conversions.import_cost_impact(t.read_table(spark, tables_dir, "fx_requests"), t.read_fact(spark, tables_dir))
+
+
+def rate_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.rate_trends(t.read_fact(spark, tables_dir), t.read_dimension(spark, tables_dir))
+
+
+@intermediates_removed()
+def feed_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each republished file changed, kept as a table."""
+    wh = Warehouse.fresh(spark, "feed_corrections")
+    wh.append(corrections.feed_corrections(materialize(_good_lines(spark, tables_dir)), t.read_staging(spark, tables_dir)), "corrections")
+    return wh.side_table("corrections")
+
+
+@intermediates_removed()
+def rate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the history as a table, and quarantines rejected files beside it."""
+    wh = Warehouse.fresh(spark, "rate_history")
+    batch = ff.annotate_files(t.read_feed_files(spark, tables_dir))
+    with cached(batch) as annotated:
+        wh.append(ff.rejected_files(annotated, keep_body=True), "rejected_files")
+        lines = ff.parsed_lines(annotated, with_fetched_at=True)
+        wh.append(corrections.rate_history(lines, t.read_staging(spark, tables_dir), t.read_fact(spark, tables_dir)), "history")
+    return wh.side_table("history")
+
+
+def restated_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads all landed files, then compares each conversion before and after."""
+    wh = _warehouse(spark, tables_dir, "restated_conversions")
+    new_fact = loads.backfill_load(wh, t.read_feed_files(spark, tables_dir))
+    return conversions.restated_conversions(t.read_table(spark, tables_dir, "fx_requests"), t.read_fact(spark, tables_dir), new_fact)
+
+
 def uncovered_fact_currencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.uncovered_fact_currencies(t.read_fact(spark, tables_dir), t.read_dimension(spark, tables_dir))
 

@@ -36,6 +36,10 @@ def parse_number(text):
     return value if value < Decimal(10) ** 9 else None
 
 
+def rounded(value, places):
+    return value.quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)
+
+
 def parse_code(text):
     if text is None or not CODE_RE.fullmatch(text):
         return None

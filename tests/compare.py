@@ -7,7 +7,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["feeds", "load_runs", "feed_files", "quotes_staged", "quote_facts", "currency_versions", "fx_requests"]
+TABLES = ["feeds", "load_runs", "feed_files", "quotes_staged", "quote_facts", "currency_versions", "fx_requests",
+          "cross_requests"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
