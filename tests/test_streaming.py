@@ -16,11 +16,11 @@ from tests import brute_force as bf
 
 
 def land_in_parts(df, order_col, n_parts, folder):
-    """Writes ``df`` as ``n_parts`` Parquet files of consecutive ``order_col`` ranges.
+    """Writes ``df`` as ``n_parts`` Parquet files, in the order of an expression.
 
     File times are set in order so a file stream picks them up in that order.
     """
-    ranked = df.withColumn("_part", F.ntile(n_parts).over(Window.orderBy(order_col, df.columns[0])))
+    ranked = df.withColumn("_part", F.ntile(n_parts).over(Window.orderBy(F.expr(order_col), df.columns[0])))
     paths = []
     for part in range(1, n_parts + 1):
         path = os.path.join(folder, f"part-{part:03d}")
@@ -52,7 +52,7 @@ def folder(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
-@pytest.mark.parametrize("arrival", ["fetched_at", F.xxhash64("file_id")], ids=["in order", "shuffled"])
+@pytest.mark.parametrize("arrival", ["fetched_at", "xxhash64(file_id)"], ids=["in order", "shuffled"])
 def test_incremental_equals_batch_across_restart_and_replay(spark, folder, arrival):
     scratch = tempfile.mkdtemp(prefix="stream-")
     files = t.read_feed_files(spark, folder)
