@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rateplane.llm.columns import spare_name
 from rateplane.llm.text_hashing import blocks, word_hashes
 from rateplane.plans.warehouse import materialize
 from rateplane.tables import read_table
@@ -173,8 +174,9 @@ def good_documents(spark: SparkSession, sf_dir: str, limit: int = TARGET_DOCUMEN
 
 def keep_good(docs: DataFrame, good: DataFrame) -> DataFrame:
     """``resample`` with the rows of ``docs`` that ``good`` (a bounded list of doc_id) names as target."""
-    marked = docs.join(F.broadcast(good.withColumnsRenamed({"doc_id": "good_id"})), F.col("doc_id") == F.col("good_id"), "left")
-    return resample(marked, F.col("good_id").isNotNull()).drop("good_id")
+    name = spare_name(docs, "good_id")
+    marked = docs.join(F.broadcast(good.withColumnsRenamed({"doc_id": name})), F.col("doc_id") == F.col(name), "left")
+    return resample(marked, F.col(name).isNotNull()).drop(name)
 
 
 def resampled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -321,7 +321,7 @@ def learn_scores(labelled: DataFrame, counts: np.ndarray) -> tuple[dict[str, flo
 
 
 def toxicity_score(text: Column, shares: dict[str, float], counts: np.ndarray, bound: float) -> Column:
-    """Score from 0 to 1 of each whole text; a null text counts as empty and scores near 0."""
+    """Score from 0 to 1 of each whole text; a null text counts as empty and scores like any text without a word that tells."""
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -336,7 +336,7 @@ def score_documents(docs: DataFrame, labelled: DataFrame, threshold: float = 0.7
     """Adds score and predicted (1 from ``threshold`` on) to each row of ``docs``.
 
     Reads ``text`` of ``docs`` and text and toxic of ``labelled``, a bounded sample. Own score and predicted
-    columns are replaced. Without labelled rows every text scores near 0.
+    columns are replaced. Without labelled rows all texts score alike, below ``threshold``.
     """
     counts = count_characters(docs)
     shares, bound = learn_scores(labelled, counts)

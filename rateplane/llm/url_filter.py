@@ -89,23 +89,31 @@ def fitting_rule(host: Column, path: Column, rules: Iterable[HostRule]) -> Colum
     return F.coalesce(*found, F.lit(None).cast("string"))
 
 
+def singular(term: str, terms: set[str]) -> str:
+    """The form of a term that is counted: its singular, if that is a term as well."""
+    forms = [term[: -len(ending)] + rest for ending, rest in (("ies", "y"), ("es", ""), ("s", "")) if term.endswith(ending)]
+    return next((form for form in forms if form in terms), term)
+
+
 def term_counter(strict: tuple[str, ...], site: tuple[str, ...], soft: tuple[str, ...]):
     """A function that counts the distinct (strict, soft) terms of a url; site terms are strict in the host.
 
+    A plural is the same term as its singular.
     A term counts only where no letter or digit touches it, so ``bet`` is not found in ``alphabet``.
     """
     automaton = ahocorasick.Automaton()
+    every = {term.lower() for term in (*strict, *site, *soft)}
     for kind, terms in (("soft", soft), ("site", site), ("strict", strict)):
         for term in terms:
-            automaton.add_word(term.lower(), (kind, term.lower()))
+            automaton.add_word(term.lower(), (kind, len(term), singular(term.lower(), every)))
     automaton.make_automaton()
 
     def count(url: str) -> tuple[int, int]:
         host = HOST.search(url)
         first, end = host.span(1) if host else (0, 0)
         found: tuple[set[str], set[str]] = (set(), set())
-        for last, (kind, term) in automaton.iter(url):
-            before, after = last - len(term), last + 1
+        for last, (kind, length, term) in automaton.iter(url):
+            before, after = last - length, last + 1
             if (before < 0 or not url[before].isalnum()) and (after == len(url) or not url[after].isalnum()):
                 blocks = kind == "strict" or kind == "site" and first <= before + 1 and after <= end
                 found[0 if blocks else 1].add(term)

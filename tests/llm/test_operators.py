@@ -76,7 +76,7 @@ def test_url_filter(spark):
     urls = [
         ("http://A.example.com/en/x?q=casino", "example.com/en/", "block"), ("https://www.example.com/en/a", "www.example.com/en/", "allow"),
         ("http://x.com", None, "allow"), ("http://x.net/fr/", "net/fr/", "block"), ("http://x.org/porn", None, "block"), ("http://x.org/pornography", None, "allow"),
-        ("http://x.org/free", None, "allow"), ("http://x.org/free-poker", None, "block"), ("http://notcom/", None, "allow"), ("no host", None, "allow"), (None, None, "allow"), ("", None, "allow"),
+        ("http://x.org/free", None, "allow"), ("http://x.org/free-poker", None, "block"), ("http://x.org/downloads/download.html", None, "allow"), ("http://x.org/pharmacies/pharmacy", None, "allow"), ("http://x.org/free/downloads", None, "block"), ("http://notcom/", None, "allow"), ("no host", None, "allow"), (None, None, "allow"), ("", None, "allow"),
     ]
     rows = spark.createDataFrame([(u, i, "clash") for i, (u, _, _) in enumerate(urls)], "url string, id int, verdict string")
     found = {r["id"]: r for r in url_filter.filter_urls(rows).collect()}
