@@ -36,6 +36,9 @@ STANDARD_LENGTH = 50.0
 #: Log weight from which documents count as good: e**-0.3 an n-gram.
 LEAST_WEIGHT = -0.3 * STANDARD_LENGTH
 
+#: Bytes of text handled at once; these counts take the most memory for each byte.
+BLOCK = 500_000
+
 #: Most good documents that the target model is counted over.
 TARGET_DOCUMENTS = 20_000
 
@@ -70,7 +73,7 @@ def count_ngrams(docs: DataFrame, is_target: Column) -> np.ndarray:
         counts = np.zeros((2, BUCKETS), dtype=np.int64)
         for batch in batches:
             wanted = np.asarray(batch["is_target"].to_numpy(zero_copy_only=False), dtype=bool)
-            for row, data, offsets in blocks(batch["text"]):
+            for row, data, offsets in blocks(batch["text"], BLOCK):
                 runs, same = byte_runs(data), repeats(data, offsets)
                 place = np.arange(len(runs))
                 text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(runs)]
@@ -115,7 +118,7 @@ def log_weight(text: Column, ratios: np.ndarray) -> Column:
     def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             column = pa.array(texts, type=pa.large_string(), from_pandas=True)
-            yield pd.Series(np.concatenate([np.zeros(0), *[log_weights(ratios, data, offsets) for _, data, offsets in blocks(column)]]))
+            yield pd.Series(np.concatenate([np.zeros(0), *[log_weights(ratios, data, offsets) for _, data, offsets in blocks(column, BLOCK)]]))
 
     return weigh(text)
 
