@@ -74,6 +74,15 @@ SELECT t.feed, t.data_fechamento, t.moeda_codigo, p.moeda_descricao, t.taxa_vend
        CAST(t.taxa_venda AS DOUBLE) / CAST(t.rate_30d AS DOUBLE) - 1 AS change_30d, t.avg_30d, t.low_90d, t.high_90d
 FROM t JOIN ({POINT_IN_TIME_QUOTES_SQL}) p USING (feed, data_fechamento, moeda_codigo)"""
 
+CURRENCY_CORRELATIONS_SQL = """
+WITH m AS (SELECT feed, moeda_codigo, data_fechamento, lag(data_fechamento) OVER w AS since,
+                  ln(CAST(taxa_venda AS DOUBLE) / lag(CAST(taxa_venda AS DOUBLE)) OVER w) AS move
+           FROM quote_facts WHERE taxa_venda > 0 WINDOW w AS (PARTITION BY feed, moeda_codigo ORDER BY data_fechamento))
+SELECT a.feed, a.moeda_codigo AS codigo_a, b.moeda_codigo AS codigo_b, count(*) AS n_moves,
+       CASE WHEN bool_or(a.move <> 0) AND bool_or(b.move <> 0) THEN corr(a.move, b.move) END AS correlation
+FROM m a JOIN m b ON b.feed = a.feed AND b.data_fechamento = a.data_fechamento AND b.since = a.since AND b.moeda_codigo > a.moeda_codigo
+GROUP BY ALL HAVING count(*) >= 20"""
+
 CONVERSIONS_SQL: dict[str, str] = {
     "type_aware_conversion": TYPE_AWARE_CONVERSION_SQL,
     "cross_rate_conversion": CROSS_RATE_CONVERSION_SQL,
@@ -81,4 +90,5 @@ CONVERSIONS_SQL: dict[str, str] = {
     "rate_calendar": RATE_CALENDAR_SQL,
     "import_cost_impact": IMPORT_COST_IMPACT_SQL,
     "rate_trends": RATE_TRENDS_SQL,
+    "currency_correlations": CURRENCY_CORRELATIONS_SQL,
 }

@@ -324,6 +324,29 @@ def rate_trends(fact: DataFrame, dim: DataFrame) -> DataFrame:
         F.max("taxa_venda").over(quarter).alias("high_90d"))
 
 
+def currency_correlations(fact: DataFrame, least_shared: int = 20) -> DataFrame:
+    """How closely the sell rates of two currencies of a feed move together: the correlation of their log changes.
+
+    A change counts for a pair only if both currencies have it between the same two dates. The dates are part of the join's
+    key, so a feed's currencies meet date by date and a pair is summed up before anything is shuffled again. The correlation
+    is null where a currency did not move at all.
+    """
+    in_order = Window.partitionBy(*CURRENCY_KEY).orderBy("data_fechamento")
+    rate = F.col("taxa_venda").cast("double")
+    moves = fact.where(F.col("taxa_venda") > 0).select(
+        *FACT_KEY, F.lag("data_fechamento").over(in_order).alias("_since"), F.log(rate / F.lag(rate).over(in_order)).alias("_move"))
+    a, b = (moves.where(F.col("_since").isNotNull()).select(
+        "feed", "_since", "data_fechamento", F.col("moeda_codigo").alias(f"codigo_{side}"), F.col("_move").alias(f"_{side}"))
+        for side in ("a", "b"))
+    shared = a.join(b, ["feed", "_since", "data_fechamento"]).where(F.col("codigo_a") < F.col("codigo_b"))
+    pairs = shared.groupBy("feed", "codigo_a", "codigo_b").agg(
+        F.count("*").alias("n_moves"), F.covar_pop("_a", "_b").alias("_both"),
+        (F.stddev_pop("_a") * F.stddev_pop("_b")).alias("_each"))
+    correlation = F.when(F.col("_each") > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_both") / F.col("_each"))))
+    return pairs.where(F.col("n_moves") >= least_shared).select(
+        "feed", "codigo_a", "codigo_b", "n_moves", correlation.alias("correlation"))
+
+
 def uncovered_fact_currencies(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Currencies with fact rows that no dimension version covers on their date.
 

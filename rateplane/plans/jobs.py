@@ -388,6 +388,10 @@ def rate_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.rate_trends(t.read_fact(spark, tables_dir), t.read_dimension(spark, tables_dir))
 
 
+def currency_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.currency_correlations(t.read_fact(spark, tables_dir))
+
+
 @intermediates_removed()
 def feed_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each republished file changed, kept as a table."""

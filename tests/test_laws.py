@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from rateplane import tables as t
+from rateplane.operators import reports
 from rateplane.plans import jobs, loads
 from rateplane.plans.warehouse import Warehouse
 from rateplane.schemas import DIM_COLUMNS, FACT_COLUMNS, STAGING_COLUMNS
@@ -97,3 +98,24 @@ def test_invalid_fact_is_not_written(spark, folder):
     with pytest.raises(loads.ConstraintError):
         wh.overwrite_dates(doubled, "fact", check=loads.check_fact_keys)
     assert counter(rows(wh.fact()), FACT_COLUMNS) == counter(rows(fact), FACT_COLUMNS)
+
+
+def test_correlations_ignore_scale_and_need_shared_dates(spark):
+    """Made-up rates: code 2 is code 1 times 7, code 3 mirrors it, code 4 never moves, code 5 has other dates, code 6 few."""
+    import random
+    r = random.Random(5)
+    day, rate, rows = dt.date(2024, 1, 1), 2.0, []
+    for i in range(60):
+        rate *= r.uniform(0.9, 1.1)
+        at = day + dt.timedelta(days=i)
+        for code, value in ((1, rate), (2, rate * 7), (3, 1 / rate), (4, 3.0)):
+            rows.append(("F", at, code, value))
+        if i % 2:
+            rows.append(("F", at, 5, rate))
+        if i < 20:
+            rows.append(("F", at, 6, rate))
+    rows += [("G", day, 1, 1.0), ("F", day - dt.timedelta(days=1), 1, 0.0), ("F", day - dt.timedelta(days=2), 1, None)]
+    fact = spark.createDataFrame(rows, "feed string, data_fechamento date, moeda_codigo int, taxa_venda double")
+    found = {(r[1], r[2]): (r[3], r[4] if r[4] is None else round(r[4], 9)) for r in reports.currency_correlations(fact).collect()}
+    assert found == {(1, 2): (59, 1.0), (1, 3): (59, -1.0), (2, 3): (59, -1.0), (1, 4): (59, None), (2, 4): (59, None), (3, 4): (59, None)}
+    assert reports.currency_correlations(fact.limit(0)).count() == 0
