@@ -1,9 +1,10 @@
-"""Fingerprints that follow edit distance: order MinHash over words.
+"""Fingerprints that follow edit distance: order MinHash over characters.
 
-A text's k-mers (runs of k words) are numbered by occurrence, so repeats differ. Each of several hash
+A text's k-mers (runs of k characters) are numbered by occurrence, so repeats differ. Each of several hash
 functions picks the few k-mers with the least hashes; put back into text order, they are hashed together to
 one entry of the fingerprint. Two texts agree in an entry if they share those k-mers in the same order,
-so moving passages lowers the likeness as well as changing them.
+so moving passages lowers the likeness as well as changing them. Characters serve every script alike: texts of few words and
+texts written without spaces have k-mers enough.
 """
 
 from __future__ import annotations
@@ -12,14 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rateplane.llm.text_hashing import blocks, mix, word_hashes
+from rateplane.llm.text_hashing import BASE, mix
 
-#: Words in a k-mer, k-mers picked by each hash function, and hash functions.
-KMER, PICKED, ENTRIES = 2, 2, 64
+#: Characters in a k-mer, k-mers picked by each hash function, and hash functions.
+KMER, PICKED, ENTRIES = 6, 2, 64
 
 #: Hex digits of an entry.
 DIGITS = 4
@@ -28,17 +28,24 @@ DIGITS = 4
 COLUMNS = 8192
 
 
-def numbered_kmers(words: np.ndarray, k: int = KMER) -> np.ndarray:
-    """A hash of each run of k words together with how often it came before.
+def characters(text: str | None) -> np.ndarray:
+    """The code points of a text in lower case, without white space (space and \\x09 to \\x0D)."""
+    codes = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    return codes[(codes != 0x20) & ((codes < 0x09) | (codes > 0x0D))]
 
-    Fewer words than k form one k-mer; no words form none.
+
+def numbered_kmers(codes: np.ndarray, k: int = KMER) -> np.ndarray:
+    """A hash of each run of k characters together with how often it came before.
+
+    Fewer characters than k form one k-mer; none form none.
     """
-    if not len(words):
-        return words
-    k = min(k, len(words))
-    runs = words[: len(words) - k + 1].copy()
+    k = min(k, len(codes))
+    if not k:
+        return np.zeros(0, dtype=np.uint64)
+    runs = codes[: len(codes) - k + 1].astype(np.uint64)
     for i in range(1, k):
-        runs = runs * np.uint64(0x9E3779B97F4A7C15) + words[i : i + len(runs)]
+        runs *= BASE
+        runs += codes[i : i + len(runs)]
     order = np.argsort(runs, kind="stable")
     ranked = runs[order]
     first = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
@@ -47,9 +54,9 @@ def numbered_kmers(words: np.ndarray, k: int = KMER) -> np.ndarray:
     return mix(runs + before * np.uint64(0xD1342543DE82EF95))
 
 
-def order_minhash(words: np.ndarray, entries: int = ENTRIES, k: int = KMER, picked: int = PICKED) -> np.ndarray:
-    """The fingerprint of a text given by its word hashes, as ``entries`` 16-bit values."""
-    kmers = numbered_kmers(words, k)
+def order_minhash(codes: np.ndarray, entries: int = ENTRIES, k: int = KMER, picked: int = PICKED) -> np.ndarray:
+    """The fingerprint of a text given by its characters, as ``entries`` 16-bit values."""
+    kmers = numbered_kmers(codes, k)
     factors = mix(np.arange(1, entries + 1, dtype=np.uint64)) | np.uint64(1)
     if not len(kmers):
         return np.zeros(entries, dtype=np.uint16)
@@ -83,11 +90,7 @@ def fingerprint(text: Column, entries: int = ENTRIES) -> Column:
     @F.pandas_udf("string")
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            out = []
-            for _, data, offsets in blocks(pa.array(texts, type=pa.large_string(), from_pandas=True)):
-                words, bounds = word_hashes(data, offsets)
-                out += [order_minhash(words[a:b], entries).astype(">u2").tobytes().hex() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            yield pd.Series(out, dtype=object)
+            yield pd.Series([order_minhash(characters(t), entries).astype(">u2").tobytes().hex() for t in texts], dtype=object)
 
     return sign(text)
 

@@ -4,7 +4,7 @@ import hashlib
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -166,6 +166,43 @@ def test_fingerprints(spark):
     assert marks[5] == marks[6] != marks[7]
 
 
+def numbered_runs(text, k=6):
+    """Each run of k characters with how often it came before."""
+    seen, out = Counter(), set()
+    for i in range(max(len(text) - k + 1, 1 if text else 0)):
+        run = text[i : i + k]
+        out.add((run, seen[run]))
+        seen[run] += 1
+    return out
+
+
+def test_fingerprints_against_naive_picks():
+    r = random.Random(4)
+    for n in (0, 1, 5, 6, 7, 40, 3 * fingerprints.COLUMNS + 5):
+        text = "".join(r.choices("ab \u4e2d\U0001f600", k=n))
+        codes = fingerprints.characters(text)
+        plain = text.replace(" ", "")
+        assert codes.tolist() == [ord(c) for c in plain]
+        kmers, backwards = (fingerprints.numbered_kmers(c).tolist() for c in (codes, codes[::-1]))
+        assert len(kmers) == len(set(kmers)) == len(numbered_runs(plain))
+        assert len(set(kmers) & set(backwards)) == len(numbered_runs(plain) & numbered_runs(plain[::-1]))
+        found = fingerprints.order_minhash(codes)
+        for entry in range(0, 64 if kmers else 0, 9):
+            factor = int(fingerprints.mix(np.array([entry + 1], dtype=np.uint64))[0]) | 1
+            least = sorted(sorted(range(len(kmers)), key=lambda i: kmers[i] * factor % 2**64)[:2])
+            joined = np.array([kmers[least[0]]], dtype=np.uint64)
+            for i in least[1:]:
+                joined = fingerprints.mix(joined) + np.uint64(kmers[i])
+            assert found[entry] == int(fingerprints.mix(joined + np.uint64(factor))[0]) >> 48
+
+
+def test_fingerprints_of_texts_without_spaces():
+    r = random.Random(6)
+    one, other = ("".join(chr(r.randrange(0x4E00, 0x9000)) for _ in range(120)) for _ in range(2))
+    first, edited, unlike = (fingerprints.order_minhash(fingerprints.characters(t)) for t in (one, one[:60] + other[:60], other))
+    assert (first == edited).mean() > 0.02 and not (first == unlike).any()
+
+
 def test_embedding_links_against_all_pairs(spark):
     r = np.random.default_rng(3)
     x = r.normal(size=(300, 8))
