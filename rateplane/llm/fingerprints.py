@@ -10,6 +10,7 @@ texts written without spaces have k-mers enough.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ KMER, PICKED, ENTRIES = 6, 2, 64
 DIGITS = 4
 
 #: k-mers hashed by all functions at once.
-COLUMNS = 8192
+COLUMNS = 2048
 
 
 def characters(text: str | None) -> np.ndarray:
@@ -42,41 +43,55 @@ def numbered_kmers(codes: np.ndarray, k: int = KMER) -> np.ndarray:
     k = min(k, len(codes))
     if not k:
         return np.zeros(0, dtype=np.uint64)
-    runs = codes[: len(codes) - k + 1].astype(np.uint64)
+    codes = codes.astype(np.uint64)
+    runs = codes[: len(codes) - k + 1].copy()
     for i in range(1, k):
         runs *= BASE
         runs += codes[i : i + len(runs)]
-    order = np.argsort(runs, kind="stable")
-    ranked = runs[order]
-    first = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
-    before = np.empty(len(runs), dtype=np.uint64)
-    before[order] = np.arange(len(runs)) - np.repeat(first, np.diff(np.r_[first, len(runs)]))
-    return mix(runs + before * np.uint64(0xD1342543DE82EF95))
+    # Sorting hashes that carry their place in the low bits is several times as fast as an argsort.
+    bits = np.uint64(len(runs).bit_length())
+    place = (np.uint64(1) << bits) - np.uint64(1)
+    runs = mix(runs)
+    ranked = np.sort(runs & ~place | np.arange(len(runs), dtype=np.uint64))
+    again = np.r_[False, ranked[1:] >> bits == ranked[:-1] >> bits]
+    if again.any():
+        at = np.arange(len(runs))
+        before = (at - np.maximum.accumulate(np.where(again, 0, at)))[again].astype(np.uint64)
+        runs[(ranked[again] & place).astype(np.int64)] += before * np.uint64(0xD1342543DE82EF95)
+    return mix(runs)
+
+
+@cache
+def hash_functions(entries: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 64-bit factor for each entry, the odd 32-bit ones to pick by, and room for the hashes."""
+    factors = mix(np.arange(1, entries + 1, dtype=np.uint64))
+    return factors, (factors >> np.uint64(32)).astype(np.uint32)[:, None] | np.uint32(1), np.empty((entries, COLUMNS), dtype=np.uint32)
 
 
 def order_minhash(codes: np.ndarray, entries: int = ENTRIES, k: int = KMER, picked: int = PICKED) -> np.ndarray:
     """The fingerprint of a text given by its characters, as ``entries`` 16-bit values."""
     kmers = numbered_kmers(codes, k)
-    factors = mix(np.arange(1, entries + 1, dtype=np.uint64)) | np.uint64(1)
     if not len(kmers):
         return np.zeros(entries, dtype=np.uint16)
-    rows = np.arange(entries)
-    least = np.zeros((entries, 0), dtype=np.uint64)
-    places = np.zeros((entries, 0), dtype=np.int64)
+    factors, by, room = hash_functions(entries)
+    # 32 bits are enough to pick by, and halve the time.
+    short, rows = (kmers >> np.uint64(32)).astype(np.uint32), np.arange(entries)
+    least, places = [], []
     for start in range(0, len(kmers), COLUMNS):
-        hashed = kmers[start : start + COLUMNS] * factors[:, None]
-        for _ in range(min(picked, hashed.shape[1])):
+        part = short[start : start + COLUMNS]
+        hashed = np.multiply(part, by, out=room[:, : len(part)])
+        for _ in range(min(picked, len(part))):
             at = hashed.argmin(axis=1)
-            least = np.c_[least, hashed[rows, at]]
-            places = np.c_[places, at + start]
-            hashed[rows, at] = np.uint64(2**64 - 1)
-        if least.shape[1] > picked:
-            best = np.argsort(least, axis=1, kind="stable")[:, :picked]
-            least, places = np.take_along_axis(least, best, 1), np.take_along_axis(places, best, 1)
-    in_order = kmers[np.sort(places, axis=1)]
-    joined = in_order[:, 0].copy()
-    for i in range(1, in_order.shape[1]):
-        joined = mix(joined) + in_order[:, i]
+            least.append(hashed[rows, at])
+            places.append(at + start)
+            hashed[rows, at] = np.uint32(2**32 - 1)
+    places = np.array(places)
+    if len(places) > picked:
+        places = places[np.argsort(np.array(least), axis=0, kind="stable")[:picked], rows]
+    places.sort(axis=0)
+    joined = kmers[places[0]]
+    for i in range(1, len(places)):
+        joined = mix(joined) + kmers[places[i]]
     return (mix(joined + factors) >> np.uint64(48)).astype(np.uint16)
 
 

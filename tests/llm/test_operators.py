@@ -188,8 +188,8 @@ def test_fingerprints_against_naive_picks():
         assert len(set(kmers) & set(backwards)) == len(numbered_runs(plain) & numbered_runs(plain[::-1]))
         found = fingerprints.order_minhash(codes)
         for entry in range(0, 64 if kmers else 0, 9):
-            factor = int(fingerprints.mix(np.array([entry + 1], dtype=np.uint64))[0]) | 1
-            least = sorted(sorted(range(len(kmers)), key=lambda i: kmers[i] * factor % 2**64)[:2])
+            factor = int(fingerprints.mix(np.array([entry + 1], dtype=np.uint64))[0])
+            least = sorted(sorted(range(len(kmers)), key=lambda i: (kmers[i] >> 32) * (factor >> 32 | 1) % 2**32)[:2])
             joined = np.array([kmers[least[0]]], dtype=np.uint64)
             for i in least[1:]:
                 joined = fingerprints.mix(joined) + np.uint64(kmers[i])
