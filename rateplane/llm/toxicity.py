@@ -38,8 +38,8 @@ DISGUISES = {
 SEPARATORS = ".-_*'~^·,/\\"
 EDGES = ".,;:?!#%&*\"'()[]{}<>|-_$~"
 
-#: Words longer than this are not taken for disguised ones.
-LONGEST_DISGUISE = 40
+#: Most letters in a word put together from several parts.
+LONGEST_JOINED = 40
 
 #: Marks where a restored text may be divided into words.
 GAP = "\0"
@@ -47,9 +47,8 @@ GAP = "\0"
 #: How many equally likely words a known one is taken to be among, and the length of the longest.
 KNOWN_WORDS, LONGEST_KNOWN = 2_000, 20
 
-SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
+SPACED = re.compile(r"(?<!\S)\S(?:\s++\S){2,}(?!\S)")
 REPEATED = re.compile(r"([^\W\d_])\1\1")
-DECORATION = re.compile(r"([\W_])\1\1")
 SIGNS = re.compile(r"[\W_]+")
 
 #: Character classes of the language model: the edge of a word, a-z, and the rest by code point.
@@ -158,7 +157,7 @@ def divide(text: str, model: np.ndarray, known: Container[str]) -> list[str]:
         lengths = [n for n in range(SHORTEST, LONGEST_KNOWN + 1) if start + n <= len(letters) and letters[start : start + n] in known]
         for j in range(i + 1, len(ends)):
             end = ends[j]
-            if end - start > LONGEST_DISGUISE and j > i + 1:
+            if end - start > LONGEST_JOINED and j > i + 1:
                 break
             if end - start == 1:
                 score = head + model[0, first, 0]
@@ -179,10 +178,10 @@ def divide(text: str, model: np.ndarray, known: Container[str]) -> list[str]:
 
 
 def is_disguised(word: str) -> bool:
-    """Letters mixed with signs or digits, or the same letter three times; rows of one sign are decoration."""
+    """Letters mixed with signs or digits, or the same letter three times."""
     if word.isalpha():
-        return len(word) <= LONGEST_DISGUISE and REPEATED.search(word) is not None
-    return len(word) <= LONGEST_DISGUISE and any(map(str.isalpha, word)) and not DECORATION.search(word)
+        return REPEATED.search(word) is not None
+    return any(map(str.isalpha, word))
 
 
 def prefixes(word: str) -> list[str]:
@@ -234,12 +233,13 @@ def learn(texts: Iterable[tuple[str, int]]) -> dict[str, float]:
 class Scorer:
     """Scores texts; what it finds for a word is kept for the next time."""
 
-    KEPT_WORDS = 1_000_000
+    KEPT_CHARACTERS = 8_000_000
 
     def __init__(self, shares: dict[str, float], model: np.ndarray, bound: float = 0.0) -> None:
         self.shares, self.model, self.bound = shares, model, bound
         self.toxic_words = {p[:-1] for p, share in shares.items() if p.endswith(" ") and share > 0.5}
         self.known: dict[str, tuple[float, ...]] = {}
+        self.kept = 0
 
     def word(self, word: str) -> float:
         """Log odds that a text with this plain word is toxic; 0 if they speak against it."""
@@ -254,8 +254,8 @@ class Scorer:
 
     def written(self, word: str) -> tuple[float, ...]:
         """Log odds of each toxic word in one as written, perhaps disguised, or in a row of single letters."""
-        if " " in word:
-            found = set(self.restored(word.replace(" ", ""), spaced=True)) if any(map(str.isalpha, word)) else set()
+        if len(letters := word.split()) > 1:
+            found = set(self.restored("".join(letters), spaced=True)) if any(map(str.isalpha, word)) else set()
             return tuple(filter(None, map(self.word, found)))
         plain = word.strip(EDGES)
         whole = {plain}
@@ -277,10 +277,12 @@ class Scorer:
         """Sum of the log odds of the strongest words of a text."""
         text = text.lower()
         words = {*text.split(), *SPACED.findall(text)}
-        if len(self.known) > self.KEPT_WORDS:
+        if self.kept > self.KEPT_CHARACTERS:
             self.known.clear()
+            self.kept = 0
         for word in words.difference(self.known):
             self.known[word] = self.written(word)
+            self.kept += len(word)
         return sum(sorted((x for word in words for x in self.known[word]), reverse=True)[:STRONGEST])
 
     def score(self, text: str) -> float:

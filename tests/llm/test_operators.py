@@ -1,6 +1,7 @@
 """Each operator against a brute-force version or a round trip, on small rows made up here, odd ones included."""
 
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -330,6 +331,25 @@ def test_disguised_words_are_restored(docs):
     assert toxicity.count_characters(docs).sum() > 0
 
 
+def test_restored_word_is_the_likeliest_of_all_paths():
+    model = toxicity.language_model(np.random.default_rng(5).integers(0, 50, (toxicity.CLASSES,) * 3))
+
+    def readings(sign: str, run: int) -> list[tuple[str, float]]:
+        if sign.isalpha():
+            return [(sign, -0.5 if run > 1 else 0.0)] + ([(sign * 2, 0.0 if run == 2 else -0.5)] if run > 1 else [])
+        letters = toxicity.DISGUISES.get(sign, "")
+        return [(x * n, -1.0) for x in letters for n in range(1, min(run, 2) + 1)] + ([] if letters else [("", -1.0)])
+
+    def likelihood(path: tuple[tuple[str, float], ...]) -> float:
+        c = [0, 0, *toxicity.character_classes("".join(letters for letters, _ in path)).tolist(), 0]
+        return sum(cost for _, cost in path) + sum(model[c[i], c[i + 1], c[i + 2]] for i in range(len(c) - 2))
+
+    for word in ("1d10t", "i.d.!.0.t", "m00rr0n", "66..8811", "a---b", "tttr@$$$h", "1|1!6"):
+        runs = [readings(sign, len(list(run))) for sign, run in itertools.groupby(word)]
+        best = max(itertools.product(*runs), key=likelihood)
+        assert toxicity.restore(word, model).replace(toxicity.GAP, "") == "".join(letters for letters, _ in best)
+
+
 def test_insults_are_found_behind_other_words():
     # Made-up texts; the insults stand for any that labelled documents teach.
     clean = ["you are such a nice person today", "up and down the road", "the biggest house on the hill", "nothing but a good day for all"]
@@ -341,6 +361,7 @@ def test_insults_are_found_behind_other_words():
     toxic = [f"{before} {word}" for word in insults for before in ("you", "a", "the", "nice", "road")]
     scorer = toxicity.Scorer(toxicity.learn([*[(t, 0) for t in clean * 10], *[(t, 1) for t in toxic]]), toxicity.language_model(counts))
     hidden = ["you are a m o r o n", "s u c h a w o r t h l e s s d a y", "n o t h i n g b u t a n i d i o t a n d a l l t h e h o u s e o n t h e h i l l", "up,idiot", "you/idiot", "<b>idiot</b>", "up,1d10t", "oh...moron"]
+    hidden += ["i...d...i...o...t", "you m  o  r  o  n", "i\nd\ni\no\nt", "-".join(["idiot", *["nothing"] * 20]), "-".join([*["nothing"] * 20, "1d10t"])]
     assert [t for t in hidden if not scorer.evidence(t)] == []
     assert [t for t in [*clean, " ".join("niceday"), "up,down", "1 2 3 4", "* * *"] if scorer.evidence(t)] == []
 
