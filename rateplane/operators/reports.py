@@ -261,26 +261,40 @@ def _calendar_rows(df: DataFrame, start, end, day: str = "day") -> DataFrame:
     return df.withColumn(day, F.explode(F.sequence(start, end)))
 
 
+def _version_changes(dim: DataFrame) -> DataFrame:
+    """The version (``_version``) that holds from a day (``data_fechamento``) until the currency's next such day.
+
+    It can change only where a version starts or has ended, so there are about
+    as many rows as versions, however long they hold.  Null: none holds.
+    """
+    held = dim.where((F.col("data_fim").isNull() | (F.col("data_fim") >= F.col("data_inicio")))
+                     & F.col("feed").isNotNull() & F.col("moeda_codigo").isNotNull())
+    held = held.withColumn("_start", F.coalesce("data_inicio", F.lit("0001-01-01").cast("date"))) \
+               .withColumn("_after", F.date_add("data_fim", 1))
+    currency = Window.partitionBy(*CURRENCY_KEY)
+    days = F.array_union(F.collect_set("_start").over(currency), F.collect_set("_after").over(currency))
+    own = held.withColumn("_days", days).withColumn("data_fechamento", F.explode(F.filter(
+        "_days", lambda day: (day >= F.col("_start")) & (F.col("_after").isNull() | (day <= F.col("_after"))))))
+    holds = F.col("_after").isNull() | (F.col("data_fechamento") < F.col("_after"))
+    pick = F.max(F.when(holds, F.struct("data_inicio", "moeda_id", *TRACKED)))
+    return own.groupBy(*CURRENCY_KEY, "data_fechamento").agg(pick.alias("_version"))
+
+
 def point_in_time_quotes(fact: DataFrame, dim: DataFrame, measures: list[str] | None = None) -> DataFrame:
     """Fact rows, with ``measures`` (by default the sell rate), joined to the version valid on their own business date.
 
-    Each version is spread over the days it holds (clamped to the fact's date
-    range), one version is picked per (currency, day), and the fact joins on
-    that day: an equi-join, with no pairing of facts and versions.
+    The days on which a currency's version changes are put among its fact rows,
+    and each row takes the latest change on or before its date: one pass in
+    order of date, with no pairing of facts and versions and no calendar.
     """
     measures = measures or ["taxa_venda"]
-    lo = fact.select(F.min("data_fechamento")).scalar()
-    hi = fact.select(F.max("data_fechamento")).scalar()
-    held = dim.where(F.col("data_fim").isNull() | (F.col("data_fim") >= F.col("data_inicio")))
-    start = F.greatest(F.col("data_inicio"), lo)
-    end = F.least(F.coalesce(F.col("data_fim"), hi), hi)
-    days = _calendar_rows(held.where(start <= end), start, end, "data_fechamento")
-    pick = F.max(F.struct("data_inicio", "moeda_id", *TRACKED))
-    per_day = days.groupBy(*CURRENCY_KEY, "data_fechamento").agg(pick.alias("_v"))
-    j = fact.select(*FACT_KEY, *measures).join(per_day, FACT_KEY, "left")
-    return j.select(*FACT_KEY, *measures, F.col("_v.moeda_id").alias("moeda_id"),
-                    F.col("_v.moeda_tipo").alias("moeda_tipo"),
-                    F.col("_v.moeda_descricao").alias("moeda_descricao"))
+    changes = _version_changes(dim).select(*FACT_KEY, F.struct("_version").alias("_change"))
+    rows = fact.select(*FACT_KEY, *measures).unionByName(changes, allowMissingColumns=True)
+    latest = F.last("_change", ignorenulls=True).over(_by_currency_dates())
+    found = rows.withColumn("_v", latest["_version"]).where(F.col("_change").isNull())
+    return found.select(*FACT_KEY, *measures, F.col("_v.moeda_id").alias("moeda_id"),
+                        F.col("_v.moeda_tipo").alias("moeda_tipo"),
+                        F.col("_v.moeda_descricao").alias("moeda_descricao"))
 
 
 def as_of_conversion(requests: DataFrame, fact: DataFrame) -> DataFrame:
