@@ -38,6 +38,6 @@ def test_latest_started_version_holds(spark):
     assert sorted(got, key=str) == sorted([(*f, holding(*f[:3])) for f in facts], key=str)
 
 
-@pytest.mark.parametrize("name", ["point_in_time_quotes", "quotation_type_check", "rate_trends"])
+@pytest.mark.parametrize("name", ["point_in_time_quotes", "quotation_type_check", "rate_trends", "uncovered_fact_currencies"])
 def test_versions_are_not_spread_over_days(spark, sf001, capsys, name):
     assert "sequence(" not in plan(getattr(jobs, name)(spark, sf001), capsys)
