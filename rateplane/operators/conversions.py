@@ -31,7 +31,9 @@ def with_quote_as_of(requests: DataFrame, quotes: DataFrame, values: list[str],
     last_day = quotes.select(F.max("data_fechamento")).scalar()
     as_of = F.col(as_of) if isinstance(as_of, str) else as_of
     asked = requests.withColumn("_day", F.when(as_of.isNotNull(), F.least(as_of, last_day)))
-    return asked.join(quotes_by_day(quotes, values, last_day, "_day"), [*CURRENCY_KEY, "_day"], "left").drop("_day")
+    # Far more days than the size of their quotations suggests: merged, never sent whole to every executor.
+    days = quotes_by_day(quotes, values, last_day, "_day").hint("merge")
+    return asked.join(days, [*CURRENCY_KEY, "_day"], "left").drop("_day")
 
 
 def _local_amount(rate: str) -> Column:
