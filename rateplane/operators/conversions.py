@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateplane.operators.reports import point_in_time_quotes
+from rateplane.plans.warehouse import materialize
 from rateplane.schemas import CURRENCY_KEY, FACT_KEY
 
 REFERENCE_CODE = 61
@@ -109,13 +110,14 @@ def latest_common_dates(requests: DataFrame, quotes: DataFrame) -> DataFrame:
 
     A currency's dates are kept as a set of bits for each month, so the dates common to two currencies are one operation a
     month, for the pairs that are asked for alone. A month without common dates points to the last one before.
+    All sides grow with the quotations and are merged, however small their compressed files look.
     """
     day_bit = F.expr("shiftleft(1L, dayofmonth(data_fechamento) - 1)")
     months = (quotes.groupBy(*CURRENCY_KEY, F.trunc("data_fechamento", "month").alias("_month"))
                     .agg(F.bit_or(day_bit).alias("_days")))
     pair = ["feed", "_low", "_high"]
     asked = requests.withColumns({"_low": F.least("de_codigo", "para_codigo"), "_high": F.greatest("de_codigo", "para_codigo")})
-    low, high = (months.select("feed", F.col("moeda_codigo").alias(f"_{side}"), "_month", F.col("_days").alias(f"_{side}_days"))
+    low, high = (months.select("feed", F.col("moeda_codigo").alias(f"_{side}"), "_month", F.col("_days").alias(f"_{side}_days")).hint("merge")
                  for side in ("low", "high"))
     common = (asked.select(*pair).distinct().join(low, ["feed", "_low"]).join(high, ["feed", "_high", "_month"])
               .withColumn("_days", F.col("_low_days").bitwiseAND(F.col("_high_days"))).where(F.col("_days") != 0))
@@ -127,7 +129,7 @@ def latest_common_dates(requests: DataFrame, quotes: DataFrame) -> DataFrame:
         F.coalesce(F.add_months(F.lead("_month").over(in_order), -1), F.trunc(last_day, "month")).alias("_end"))
     by_month = spans.withColumn("_month", F.explode(F.expr("sequence(_quoted, _end, interval 1 month)"))).drop("_end")
     day = F.least(F.col("as_of"), last_day)
-    j = asked.withColumn("_day", day).withColumn("_month", F.trunc("_day", "month")).join(by_month, [*pair, "_month"], "left")
+    j = asked.withColumn("_day", day).withColumn("_month", F.trunc("_day", "month")).join(by_month.hint("merge"), [*pair, "_month"], "left")
     until = F.col("_days").bitwiseAND(F.expr("shiftleft(1L, dayofmonth(_day)) - 1"))
     date = F.when(F.col("_month") == F.col("_quoted"), F.coalesce(_last_of(until, "_quoted"), "_before")).otherwise(
         _last_of(F.col("_days"), "_quoted"))
@@ -137,12 +139,14 @@ def latest_common_dates(requests: DataFrame, quotes: DataFrame) -> DataFrame:
 def cross_rate_conversion(requests: DataFrame, fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Amounts in one foreign currency of a feed converted into another, through what both are worth in dollars."""
     parity = F.col("paridade_compra").cast("double")
-    worth = usable_parities(fact, dim).select(*FACT_KEY, F.when(F.col("moeda_tipo") == "A", 1 / parity).otherwise(parity).alias("worth"))
+    # Read five times below, so found once.
+    worth = materialize(usable_parities(fact, dim).select(
+        *FACT_KEY, F.when(F.col("moeda_tipo") == "A", 1 / parity).otherwise(parity).alias("worth")))
     found = latest_common_dates(requests, worth)
     for side in ("de", "para"):
         one = worth.select("feed", F.col("data_fechamento").alias("rate_date"), F.col("moeda_codigo").alias(f"{side}_codigo"),
                            F.col("worth").alias(f"_{side}"))
-        found = found.join(one, ["feed", "rate_date", f"{side}_codigo"], "left")
+        found = found.join(one.hint("merge"), ["feed", "rate_date", f"{side}_codigo"], "left")
     rate = F.col("_de") / F.col("_para")
     return found.select("request_id", "rate_date", rate.alias("cross_rate"), (F.col("amount").cast("double") * rate).alias("converted"))
 

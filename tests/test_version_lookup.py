@@ -43,7 +43,7 @@ def test_versions_are_not_spread_over_days(spark, sf001, capsys, name):
     assert "sequence(" not in plan(getattr(jobs, name)(spark, sf001), capsys)
 
 
-@pytest.mark.parametrize("name", ["type_aware_conversion"])
+@pytest.mark.parametrize("name", ["type_aware_conversion", "cross_rate_conversion"])
 def test_conversions_merge_quotations(spark, sf001, capsys, name):
     found = plan(getattr(jobs, name)(spark, sf001), capsys)
     assert "SortMergeJoin" in found and "BroadcastHashJoin" not in found
