@@ -38,12 +38,31 @@ def test_latest_started_version_holds(spark):
     assert sorted(got, key=str) == sorted([(*f, holding(*f[:3])) for f in facts], key=str)
 
 
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    """A data folder of made-up quotations, versions and requests."""
+    path = tmp_path_factory.mktemp("quotations")
+    days = spark.range(40).selectExpr("'F' feed", "date_add(date'2024-01-01', cast(id as int)) data_fechamento", "explode(array(61, 5)) moeda_codigo")
+    rates = [f"cast(1.5 as decimal(15,6)) {c}" for c in ("taxa_compra", "taxa_venda", "paridade_compra", "paridade_venda")]
+    one = spark.range(1)
+    tables = {
+        "quote_facts": days.selectExpr("*", *rates, "timestamp'2024-03-01 00:00:00' data_processamento"),
+        "currency_versions": one.selectExpr("id moeda_id", "'F' feed", "5 moeda_codigo", "'A' moeda_tipo", "'X' moeda_descricao",
+                                            "date'2024-01-01' data_inicio", "cast(null as date) data_fim", "true registro_ativo"),
+        "fx_requests": one.selectExpr("id request_id", "'F' feed", "5 moeda_codigo", "cast(2 as decimal(18,2)) amount", "date'2024-02-01' as_of"),
+        "cross_requests": one.selectExpr("id request_id", "'F' feed", "5 de_codigo", "5 para_codigo", "cast(2 as decimal(18,2)) amount", "date'2024-02-01' as_of"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(str(path / f"{name}.parquet"))
+    return str(path)
+
+
 @pytest.mark.parametrize("name", ["point_in_time_quotes", "quotation_type_check", "rate_trends", "uncovered_fact_currencies"])
-def test_versions_are_not_spread_over_days(spark, sf001, capsys, name):
-    assert "sequence(" not in plan(getattr(jobs, name)(spark, sf001), capsys)
+def test_versions_are_not_spread_over_days(spark, folder, capsys, name):
+    assert "sequence(" not in plan(getattr(jobs, name)(spark, folder), capsys)
 
 
 @pytest.mark.parametrize("name", ["type_aware_conversion", "cross_rate_conversion"])
-def test_conversions_merge_quotations(spark, sf001, capsys, name):
-    found = plan(getattr(jobs, name)(spark, sf001), capsys)
+def test_conversions_merge_quotations(spark, folder, capsys, name):
+    found = plan(getattr(jobs, name)(spark, folder), capsys)
     assert "SortMergeJoin" in found and "BroadcastHashJoin" not in found
