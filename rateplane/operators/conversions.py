@@ -161,6 +161,7 @@ def quotation_type_check(fact: DataFrame, dim: DataFrame) -> DataFrame:
     rate, reference, parity = F.col("taxa_compra"), F.col("taxa_61"), F.col("paridade_compra")
     above, below = (parity > 1) & (rate > reference), (parity < 1) & (rate < reference)
     crossed = ((parity > 1) & (rate < reference)) | ((parity < 1) & (rate > reference))
-    checked = typed.join(dollar, ["feed", "data_fechamento"]).where((rate > 0) & (reference > 0) & (parity > 0))
+    # A row for each feed and date, so it grows with the quotations: merged, never sent whole to every executor.
+    checked = typed.join(dollar.hint("merge"), ["feed", "data_fechamento"]).where((rate > 0) & (reference > 0) & (parity > 0))
     return checked.where(F.when(F.col("moeda_tipo") == "A", above | below).otherwise(crossed)).select(
         *FACT_KEY, "moeda_tipo", "taxa_compra", "taxa_61", "paridade_compra")

@@ -66,3 +66,9 @@ def test_versions_are_not_spread_over_days(spark, folder, capsys, name):
 def test_conversions_merge_quotations(spark, folder, capsys, name):
     found = plan(getattr(jobs, name)(spark, folder), capsys)
     assert "SortMergeJoin" in found and "BroadcastHashJoin" not in found
+
+
+@pytest.mark.parametrize("name", ["quotation_type_check"])
+def test_checks_send_no_table_whole_to_executors(spark, folder, capsys, name):
+    found = plan(getattr(jobs, name)(spark, folder), capsys)
+    assert "SortMergeJoin" in found and "Broadcast" not in found
