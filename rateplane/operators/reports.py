@@ -375,7 +375,8 @@ def uncovered_fact_currencies(fact: DataFrame, dim: DataFrame) -> DataFrame:
         F.min(F.when(F.col("moeda_id").isNull(), F.col("data_fechamento"))).alias("first_uncovered"),
         F.max(F.when(F.col("moeda_id").isNull(), F.col("data_fechamento"))).alias("last_uncovered"))
     keys = dim.select(*CURRENCY_KEY).distinct().withColumn("has_versions", F.lit(True))
-    j = per_key.where(F.col("n_uncovered") > 0).join(keys, CURRENCY_KEY, "left")
+    # Far more currencies than the size of their files suggests: merged, never sent whole to every executor.
+    j = per_key.where(F.col("n_uncovered") > 0).join(keys.hint("merge"), CURRENCY_KEY, "left")
     return j.select(*CURRENCY_KEY, "n_fact_rows", "n_uncovered", "first_uncovered", "last_uncovered",
                     F.coalesce("has_versions", F.lit(False)).alias("has_versions"))
 

@@ -68,7 +68,7 @@ def test_conversions_merge_quotations(spark, folder, capsys, name):
     assert "SortMergeJoin" in found and "BroadcastHashJoin" not in found
 
 
-@pytest.mark.parametrize("name", ["quotation_type_check"])
+@pytest.mark.parametrize("name", ["quotation_type_check", "uncovered_fact_currencies"])
 def test_checks_send_no_table_whole_to_executors(spark, folder, capsys, name):
     found = plan(getattr(jobs, name)(spark, folder), capsys)
     assert "SortMergeJoin" in found and "Broadcast" not in found
